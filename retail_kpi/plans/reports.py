@@ -7,7 +7,7 @@ the raw feed through the fact-table cleaning to the result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_kpi.operators import cleaning, kpis
+from retail_kpi.operators import breakdowns, cleaning, kpis
 from retail_kpi.sources import tables
 
 
@@ -94,3 +94,88 @@ def top_sub_categories(spark, folder):
 def region_vs_leader(spark, folder):
     """Each region's revenue as a percent of the leading region's."""
     return kpis.region_vs_leader(fact_from_tables(spark, folder))
+
+
+def monthly_trend_by_region(spark, folder):
+    """Revenue, profit and margin per month and region."""
+    return breakdowns.monthly_trend_by_region(fact_from_tables(spark, folder))
+
+
+def monthly_trend_by_category(spark, folder):
+    """Revenue, profit and units per month and category."""
+    return breakdowns.monthly_trend_by_category(fact_from_tables(spark, folder))
+
+
+def yoy_monthly_growth(spark, folder):
+    """Monthly revenue against the same month a year earlier."""
+    return breakdowns.yoy_monthly_growth(fact_from_tables(spark, folder))
+
+
+def cumulative_revenue_by_year(spark, folder):
+    """Monthly revenue with the running year-to-date total."""
+    return breakdowns.cumulative_revenue_by_year(fact_from_tables(spark, folder))
+
+
+def quarterly_summary(spark, folder):
+    """Revenue, profit, margin, orders and lines per year and quarter."""
+    return breakdowns.quarterly_summary(fact_from_tables(spark, folder))
+
+
+def discount_band_monthly_trend(spark, folder):
+    """Revenue, lines, margin and share per month and discount band."""
+    return breakdowns.discount_band_monthly_trend(fact_from_tables(spark, folder))
+
+
+def discount_impact_by_category(spark, folder):
+    """Discount band effect on margin within each category."""
+    return breakdowns.discount_impact_by_category(fact_from_tables(spark, folder))
+
+
+def fulfillment_by_region_ship_mode(spark, folder):
+    """Average and worst days to ship per region and ship mode."""
+    return breakdowns.fulfillment_by_region_ship_mode(fact_from_tables(spark, folder))
+
+
+def late_shipments(spark, folder):
+    """Lines shipped later than their mode promises, per ship mode."""
+    return breakdowns.late_shipments(fact_from_tables(spark, folder), tables.ship_modes(spark, folder))
+
+
+def segment_mix_by_year(spark, folder):
+    """Segment revenue and share within each year."""
+    return breakdowns.segment_mix_by_year(fact_from_tables(spark, folder))
+
+
+def city_rank_within_region(spark, folder):
+    """Cities ranked by revenue inside each region."""
+    return breakdowns.city_rank_within_region(fact_from_tables(spark, folder))
+
+
+def sub_category_margin_rank(spark, folder):
+    """Sub-categories ranked by profit margin."""
+    return breakdowns.sub_category_margin_rank(fact_from_tables(spark, folder))
+
+
+def loss_share_by_sub_category(spark, folder):
+    """Share of loss-making lines and amount lost per sub-category."""
+    return breakdowns.loss_share_by_sub_category(fact_from_tables(spark, folder))
+
+
+def weekday_revenue(spark, folder):
+    """Revenue, orders and lines per weekday."""
+    return breakdowns.weekday_revenue(fact_from_tables(spark, folder))
+
+
+def kpi_rollup_year_quarter_month(spark, folder):
+    """Revenue and profit by year, quarter and month with subtotals."""
+    return breakdowns.kpi_rollup_year_quarter_month(fact_from_tables(spark, folder))
+
+
+def aov_by_month(spark, folder):
+    """Orders, revenue and average order value per month."""
+    return breakdowns.aov_by_month(fact_from_tables(spark, folder))
+
+
+def category_region_cube(spark, folder):
+    """Revenue and profit for every category and region with subtotals."""
+    return breakdowns.category_region_cube(fact_from_tables(spark, folder))
