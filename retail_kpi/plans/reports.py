@@ -7,7 +7,7 @@ the raw feed through the fact-table cleaning to the result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_kpi.operators import breakdowns, cleaning, kpis
+from retail_kpi.operators import breakdowns, cleaning, customers, dimensions, kpis, orders, products, quality
 from retail_kpi.sources import tables
 
 
@@ -179,3 +179,108 @@ def aov_by_month(spark, folder):
 def category_region_cube(spark, folder):
     """Revenue and profit for every category and region with subtotals."""
     return breakdowns.category_region_cube(fact_from_tables(spark, folder))
+
+
+def customer_lifetime_summary(spark, folder):
+    """First and last order, orders, lines, revenue and profit per customer."""
+    return customers.customer_lifetime_summary(fact_from_tables(spark, folder))
+
+
+def rfm_quintiles(spark, folder):
+    """Recency, frequency and monetary scores 1..5 per customer."""
+    return customers.rfm_quintiles(fact_from_tables(spark, folder))
+
+
+def cohort_retention(spark, folder):
+    """Customers of each first-order-month cohort active in later months."""
+    return customers.cohort_retention(fact_from_tables(spark, folder))
+
+
+def repeat_customer_rate_by_year(spark, folder):
+    """Share of each year's customers with two or more orders."""
+    return customers.repeat_customer_rate_by_year(fact_from_tables(spark, folder))
+
+
+def top_customers_per_region(spark, folder):
+    """The three customers with the most revenue in each region."""
+    return customers.top_customers_per_region(fact_from_tables(spark, folder))
+
+
+def customer_pareto(spark, folder):
+    """Customers ranked by revenue with the cumulative share."""
+    return customers.customer_pareto(fact_from_tables(spark, folder))
+
+
+def multi_segment_customers(spark, folder):
+    """Customer names recorded under more than one segment."""
+    return customers.multi_segment_customers(fact_from_tables(spark, folder))
+
+
+def customer_name_variants(spark, folder):
+    """Name spellings of one customer split by case, space or Unicode form."""
+    return customers.customer_name_variants(fact_from_tables(spark, folder))
+
+
+def order_totals(spark, folder):
+    """One row per order with lines, units, revenue, profit and date."""
+    return orders.order_totals(fact_from_tables(spark, folder))
+
+
+def lines_per_order_histogram(spark, folder):
+    """Orders per number of lines."""
+    return orders.lines_per_order_histogram(fact_from_tables(spark, folder))
+
+
+def top_products_per_sub_category(spark, folder):
+    """The five products with the most revenue in each sub-category."""
+    return products.top_products_per_sub_category(fact_from_tables(spark, folder))
+
+
+def unit_price_outliers(spark, folder):
+    """Lines whose unit price is far from the catalogue price."""
+    return products.unit_price_outliers(fact_from_tables(spark, folder), tables.product_catalog(spark, folder))
+
+
+def dim_product(spark, folder):
+    """Distinct category, sub-category and product name."""
+    return dimensions.dim_product(fact_from_tables(spark, folder))
+
+
+def dim_customer(spark, folder):
+    """Distinct customer name, segment, region and city."""
+    return dimensions.dim_customer(fact_from_tables(spark, folder))
+
+
+def dim_date(spark, folder):
+    """Distinct order dates with their parts."""
+    return dimensions.dim_date(fact_from_tables(spark, folder))
+
+
+def profile_sales(spark, folder):
+    """Lines, distinct orders and order-date range of the raw feed."""
+    return quality.profile_sales(tables.order_lines(spark, folder))
+
+
+def data_quality_profile(spark, folder):
+    """Rows, nulls, NaN and distinct values of every raw column."""
+    return quality.data_quality_profile(tables.raw_order_lines(spark, folder))
+
+
+def negative_fulfillment_lines(spark, folder):
+    """Fact lines that ship before they are ordered."""
+    return quality.negative_fulfillment_lines(fact_from_tables(spark, folder))
+
+
+def reference_conformance(spark, folder):
+    """Fact lines that disagree with the territory or product lookups."""
+    return quality.reference_conformance(fact_from_tables(spark, folder), tables.territories(spark, folder), tables.product_catalog(spark, folder))
+
+
+def extract_latency_profile(spark, folder):
+    """How late lines reach the feed, per order month."""
+    return quality.extract_latency_profile(tables.order_lines(spark, folder))
+
+
+def resend_corrections(spark, folder):
+    """Re-sent lines whose values changed between deliveries."""
+    return quality.resend_corrections(tables.order_lines(spark, folder))

@@ -37,6 +37,11 @@ def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return nan_to_null(read_table(spark, folder, "order_lines").select(*ORDER_LINE_COLUMNS))
 
 
+def raw_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line feed exactly as stored, NaN kept."""
+    return read_table(spark, folder, "order_lines").select(*ORDER_LINE_COLUMNS)
+
+
 def line_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines as delivered in delimited text files: every column text."""
     return read_table(spark, folder, "line_feed")
