@@ -15,11 +15,10 @@ def normal_form(name: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf("string")
 def _normal_form_batch(names: pd.Series) -> pd.Series:
     return names.map(normal_form, na_action="ignore")
 
 
 def normal_name(c: Column) -> Column:
     """The normal form of a name column, computed in Arrow batches."""
-    return _normal_form_batch(c)
+    return F.pandas_udf(_normal_form_batch, "string")(c)
