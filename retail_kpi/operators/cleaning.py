@@ -121,3 +121,27 @@ def quarantine_invalid_lines(raw: DataFrame, copy_key=COPY_KEY) -> DataFrame:
     lines = nan_to_null(raw, MEASURE_COLUMNS)
     rejected = lines.filter(~is_valid())
     return drop_exact_duplicates(rejected, copy_key).withColumn("reason", invalid_reason())
+
+
+def _reference_sql():
+    from retail_kpi.operators.fact_sql import FACT_SALES_CTE
+    return FACT_SALES_CTE
+
+
+CLEANING_REPORT_SQL = _reference_sql() + """
+, counts AS (
+    SELECT (SELECT count(*) FROM lines) AS rows_in,
+           (SELECT count(*) FROM distinct_lines) AS distinct_rows,
+           (SELECT count(*) FROM distinct_lines WHERE NOT coalesce(sales > 0 AND quantity >= 1, false)) AS invalid_rows
+)
+SELECT CAST(rows_in AS BIGINT) AS rows_in, CAST(distinct_rows - invalid_rows AS BIGINT) AS rows_out,
+       CAST(rows_in - distinct_rows + invalid_rows AS BIGINT) AS rows_dropped,
+       CAST(rows_in - distinct_rows AS BIGINT) AS duplicate_rows, CAST(invalid_rows AS BIGINT) AS invalid_rows
+FROM counts
+"""
+
+QUARANTINE_INVALID_LINES_SQL = _reference_sql() + """
+SELECT *, CASE WHEN sales IS NULL THEN 'sales missing' WHEN sales <= 0 THEN 'sales not positive'
+               WHEN quantity IS NULL THEN 'quantity missing' WHEN quantity < 1 THEN 'quantity below 1' END AS reason
+FROM distinct_lines WHERE NOT coalesce(sales > 0 AND quantity >= 1, false)
+"""

@@ -181,3 +181,20 @@ def resend_corrections(raw: DataFrame) -> DataFrame:
                     F.col("_old_profit").alias("old_profit"), F.col("profit").alias("new_profit"),
                     F.col("_old_sales").alias("old_sales"), F.col("sales").alias("new_sales"),
                     "changed_columns"))
+
+
+def _resend_sql() -> str:
+    compared = [c for c in LINE_COLUMNS if c != "row_id"]
+    lags = ", ".join(f"lag({c}) OVER w AS old_{c}" for c in compared + ["extract_ts"])
+    flags = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in compared)
+    return FACT_SALES_CTE + f"""
+, paired AS (SELECT *, {lags} FROM distinct_lines WINDOW w AS (PARTITION BY row_id ORDER BY extract_ts)),
+diffs AS (SELECT *, list_filter([{flags}], lambda x: x IS NOT NULL) AS changed_columns
+          FROM paired WHERE old_extract_ts IS NOT NULL)
+SELECT row_id, old_extract_ts, extract_ts AS new_extract_ts, old_profit, profit AS new_profit,
+       old_sales, sales AS new_sales, changed_columns
+FROM diffs WHERE len(changed_columns) > 0
+"""
+
+
+RESEND_CORRECTIONS_SQL = _resend_sql()
