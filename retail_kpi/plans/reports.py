@@ -7,7 +7,7 @@ the raw feed through the fact-table cleaning to the result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_kpi.operators import breakdowns, cleaning, customers, dimensions, kpis, orders, products, quality
+from retail_kpi.operators import approx, breakdowns, cleaning, customers, dimensions, kpis, models, orders, products, quality
 from retail_kpi.sources import tables
 
 
@@ -284,3 +284,53 @@ def extract_latency_profile(spark, folder):
 def resend_corrections(spark, folder):
     """Re-sent lines whose values changed between deliveries."""
     return quality.resend_corrections(tables.order_lines(spark, folder))
+
+
+def approx_kpi_summary(spark, folder):
+    """Headline figures with sketched distinct counts."""
+    return approx.approx_kpi_summary(fact_from_tables(spark, folder))
+
+
+def approx_fulfillment_quantiles(spark, folder):
+    """Approximate median and 90th percentile of days to ship per mode."""
+    return approx.approx_fulfillment_quantiles(fact_from_tables(spark, folder))
+
+
+def approx_order_value_quantiles(spark, folder):
+    """Approximate percentiles of order value."""
+    return approx.approx_order_value_quantiles(fact_from_tables(spark, folder))
+
+
+def approx_top_customers(spark, folder):
+    """Customers holding at least 0.2% of the lines."""
+    return approx.approx_top_customers(fact_from_tables(spark, folder))
+
+
+def approx_customers_by_month(spark, folder):
+    """Sketched distinct customers per month."""
+    return approx.approx_customers_by_month(fact_from_tables(spark, folder))
+
+
+def sampled_revenue_by_region(spark, folder):
+    """Revenue per region estimated from a 1% sample of lines."""
+    return approx.sampled_revenue_by_region(fact_from_tables(spark, folder))
+
+
+def discount_margin_regression(spark, folder):
+    """Least-squares line of margin on discount per category."""
+    return models.discount_margin_regression(fact_from_tables(spark, folder))
+
+
+def loss_line_classifier(spark, folder):
+    """Loss probability of lines from July 2025, learnt from earlier lines."""
+    return models.loss_line_classifier(fact_from_tables(spark, folder))
+
+
+def monthly_revenue_forecast(spark, folder):
+    """Revenue forecast for July to December 2025 from the months before."""
+    return models.monthly_revenue_forecast(fact_from_tables(spark, folder))
+
+
+def customer_kmeans_rfm(spark, folder):
+    """Customer clusters by recency, frequency and monetary value."""
+    return models.customer_kmeans_rfm(fact_from_tables(spark, folder))
