@@ -73,3 +73,23 @@ def incremental_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     table = work_folder(spark, "fact_incremental")
     incremental.run_incremental_load(spark, tables.order_lines(spark, folder), table)
     return incremental.read_loaded_fact(spark, table)
+
+
+def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Generate as many synthetic orders as the feed of ``folder`` holds, write them as CSV, read them back.
+
+    The order count is taken from the data so the job grows with it; the
+    lookup tables of ``folder`` supply products, territories and ship modes.
+    """
+    from pyspark.sql import functions as F
+
+    from retail_kpi.operators import generate
+    from retail_kpi.sources.writers import write_sales_csv
+
+    n_orders = tables.order_lines(spark, folder).agg(F.countDistinct("order_id")).first()[0]
+    lines = generate.generate_order_lines(spark, tables.product_catalog(spark, folder),
+                                          tables.territories(spark, folder), tables.ship_modes(spark, folder),
+                                          n_orders=int(n_orders), seed=seed)
+    path = work_folder(spark, "generated_lines")
+    write_sales_csv(lines, path)
+    return feed.load_sales_feed(feed.read_sales_csv(spark, path))
