@@ -15,6 +15,7 @@ from retail_kpi.functions.money import exact_sum, money, round_half_up, to_doubl
 from retail_kpi.functions.text import normal_name
 from retail_kpi.operators import ranking
 from retail_kpi.operators.fact_sql import FACT_SALES_CTE, money_sql, round_sql
+from retail_kpi.session import cut_lineage
 
 
 def _named(fact: DataFrame) -> DataFrame:
@@ -51,6 +52,7 @@ def rfm_quintiles(fact: DataFrame) -> DataFrame:
         F.max("order_date").alias("last_date"),
         F.countDistinct("order_id").cast("long").alias("frequency"),
         exact_sum("sales").alias("m"))
+    per = cut_lineage(per)
     stats = per.agg(F.max("last_date").alias("last"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or not stats["n"]:
         return per.select(F.col("customer_name"), F.lit(None).cast("int").alias("recency_days"),
@@ -181,7 +183,7 @@ SELECT * FROM ranked WHERE rank <= 3
 
 def customer_pareto(fact: DataFrame) -> DataFrame:
     """Customers ranked by revenue with the cumulative percent of all revenue."""
-    per = _named(fact).groupBy("customer_name").agg(exact_sum("sales").alias("s"))
+    per = cut_lineage(_named(fact).groupBy("customer_name").agg(exact_sum("sales").alias("s")))
     total_row = per.agg(F.sum("s").alias("t")).first()
     total = total_row["t"] if total_row is not None else None
     ranked = ranking.running_totals(

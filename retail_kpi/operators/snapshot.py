@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_kpi.operators import kpis
+from retail_kpi.session import cut_lineage
 
 # Endpoint paths of the served results, in publication order.
 ENDPOINTS = ["summary", "monthly-trend", "by-region", "by-category", "top-customers", "segment-mix",
@@ -45,8 +46,19 @@ def _positioned(result: DataFrame, order) -> DataFrame:
     return result.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def dashboard_snapshot(fact: DataFrame) -> DataFrame:
-    """One row: the summary struct and six arrays of result structs, each in its result's order."""
+# Fact columns the served KPIs read.
+SERVED_COLUMNS = ["order_id", "order_ym", "customer_name", "segment", "region", "category", "sub_category",
+                  "quantity", "discount", "sales", "profit", "profit_margin"]
+
+
+def dashboard_snapshot(fact: DataFrame, materialise: bool = True) -> DataFrame:
+    """One row: the summary struct and six arrays of result structs, each in its result's order.
+
+    With ``materialise`` the columns the seven KPIs read are checkpointed
+    once, so the fact rows are computed once rather than per KPI.
+    """
+    if materialise:
+        fact = cut_lineage(fact.select(*SERVED_COLUMNS))
     results = served_results(fact)
     types = {key: payload_type(result) for key, _, result, _ in results}
     tagged = None

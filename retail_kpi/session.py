@@ -53,3 +53,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint folder for one job run."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with its lineage cut.
+
+    Used where one intermediate result feeds several jobs; the checkpoint
+    is reliable storage, so a lost executor does not force a recomputation
+    from the raw feed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
