@@ -15,10 +15,18 @@ def normal_form(name: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-def _normal_form_batch(names: pd.Series) -> pd.Series:
-    return names.map(normal_form, na_action="ignore")
+def normal_name(c: Column) -> Column:
+    """The normal form of a name column, computed in Arrow batches.
 
+    The batch function is self-contained, so executors need only the
+    standard library and pandas, not this package.
+    """
+    def batch(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
 
-def normal_name(c: Column) -> Column:
-    """The normal form of a name column, computed in Arrow batches."""
-    return F.pandas_udf(_normal_form_batch, "string")(c)
+        def one(s):
+            return " ".join(ud.normalize("NFC", s).casefold().split())
+
+        return names.map(one, na_action="ignore")
+
+    return F.pandas_udf(batch, "string")(c)

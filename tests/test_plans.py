@@ -74,3 +74,17 @@ def test_generator_is_deterministic(spark, small_dir):
     assert a.select("order_id").distinct().count() == 500
     assert a.select(F.countDistinct("row_id")).first()[0] == a.count()
     assert set(a.columns) == set(ORDER_LINE_COLUMNS) - {"extract_ts"}
+
+
+def test_name_variants_group_spellings(spark):
+    from retail_kpi.operators import customers
+    # Made-up spellings of one customer: precomposed, decomposed, and upper case with a trailing space.
+    composed, decomposed, shouted = "Zo\u00eb Ray", "Zoe\u0308 Ray", "ZO\u00cb RAY "
+    base = edge_lines()[0]
+    rows = [tuple((name if i == 5 else (rid if i == 0 else v)) for i, v in enumerate(base))
+            for rid, name in [(1, composed), (2, composed), (3, decomposed), (4, shouted)]]
+    rows.append(tuple(("Bo Li" if i == 5 else (5 if i == 0 else v)) for i, v in enumerate(base)))
+    got = customers.customer_name_variants(cleaning.build_fact(frame(spark, rows))).collect()
+    assert len(got) == 1 and got[0].normal_name == "zo\u00eb ray"
+    assert got[0].variants == sorted([composed, decomposed, shouted]) and got[0].lines == 4
+    assert got[0].revenue == 400.0
