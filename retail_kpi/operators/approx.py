@@ -1,9 +1,10 @@
 """Approximate and sampled summaries for very large histories.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, whose
+sketches are also mergeable across partitions, files and runs) and
 quantiles the Greenwald–Khanna summaries of ``percentile_approx``: both
-are partial aggregates of fixed size per task, so they never shuffle the
-raw values. The revenue sample is a Bernoulli draw decided by a hash of the
+are partial aggregates of bounded size per task, so they never shuffle
+the raw values. The revenue sample is a Bernoulli draw decided by a hash of the
 line key and a seed, so it is the same at any parallelism.
 """
 
@@ -12,17 +13,22 @@ from pyspark.sql import functions as F
 
 from retail_kpi.functions.money import exact_sum, money, pct, round_half_up, to_double
 
-# Relative standard deviation of the distinct-count sketches (0.5%).
-DISTINCT_RSD = 0.005
+# Log2 of the sketch's bucket count: 2^16 buckets, a relative standard error of about 0.4%.
+SKETCH_LG_K = 16
 # Rank accuracy of the quantile summaries: error at most 1/ACCURACY of the rows.
 QUANTILE_ACCURACY = 10000
 
 
+def approx_distinct(c: str):
+    """Sketched number of distinct non-null values of column ``c``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), SKETCH_LG_K))
+
+
 def approx_kpi_summary(fact: DataFrame) -> DataFrame:
     """``kpi_summary`` with sketched distinct counts of orders and customers."""
     t = fact.agg(exact_sum("sales").alias("s"), exact_sum("profit").alias("p"),
-                 F.approx_count_distinct("order_id", DISTINCT_RSD).alias("o"),
-                 F.approx_count_distinct("customer_name", DISTINCT_RSD).alias("c"))
+                 approx_distinct("order_id").alias("o"),
+                 approx_distinct("customer_name").alias("c"))
     return t.select(money("s").alias("total_revenue"), money("p").alias("total_profit"),
                     pct("p", "s", 2).alias("profit_margin_pct"),
                     F.col("o").cast("long").alias("total_orders"),
@@ -65,7 +71,7 @@ def approx_top_customers(fact: DataFrame, share: float = 0.002) -> DataFrame:
 def approx_customers_by_month(fact: DataFrame) -> DataFrame:
     """Sketched distinct customers and exact lines per month."""
     return (fact.groupBy("order_ym")
-            .agg(F.approx_count_distinct("customer_name", DISTINCT_RSD).cast("long").alias("customers"),
+            .agg(approx_distinct("customer_name").cast("long").alias("customers"),
                  F.count(F.lit(1)).cast("long").alias("lines")))
 
 
