@@ -7,14 +7,12 @@ atomically with its progress, so rows are neither lost nor repeated;
 makes them idempotent.
 """
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retail_kpi.functions import dates
-from retail_kpi.functions.money import exact_sum, money
+from retail_kpi.functions.money import exact_sum, money, pct, round_half_up
 from retail_kpi.operators import kpis
 from retail_kpi.plans import current_lines
 from retail_kpi.streaming.feed import clean_stream, distinct_lines
@@ -69,39 +67,44 @@ def monthly_trend(lines: DataFrame, path: str, checkpoint: str, trigger=None) ->
     return _start(per, checkpoint, trigger, outputMode="complete", foreachBatch=publish)
 
 
-def kpi_summary(lines: DataFrame, state: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Republish the headline figures into ``state``/summary after each micro-batch.
+def kpi_summary(lines: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Republish the headline figures into ``path`` after each micro-batch, with exact distinct counts.
 
-    Each batch stores its exact partial sums and its distinct order ids and
-    customer names under its batch id (a replay overwrites them); the
-    published row adds the partial sums and counts the distinct keys over
-    all batches, so the counts stay exact.
+    The cleaned lines feed two branches of one query. One carries each
+    line's sales and profit. The other emits each order id and customer
+    name the first time it is seen: a dedupe whose state holds exactly the
+    distinct keys an exact count needs, spread over the state store's
+    partitions by key. A complete-mode aggregate adds both up into three rows
+    (sums, orders, customers), which each micro-batch turns into the one
+    published row.
     """
+    clean = clean_stream(lines)
+    keys = clean.select(F.explode(F.array(
+        F.struct(F.lit("orders").alias("kind"), F.col("order_id").alias("key")),
+        F.struct(F.lit("customers").alias("kind"), F.col("customer_name").alias("key")))).alias("k")).select("k.*")
+    first_seen = keys.filter(F.col("key").isNotNull()).dropDuplicates(["kind", "key"])
+    money_type = "decimal(18,4)"
+    counted = first_seen.select("kind", F.lit(1).cast("long").alias("n"),
+                                F.lit(None).cast(money_type).alias("sales"), F.lit(None).cast(money_type).alias("profit"))
+    summed = clean.select(F.lit("sums").alias("kind"), F.lit(0).cast("long").alias("n"),
+                          F.col("sales").cast(money_type).alias("sales"), F.col("profit").cast(money_type).alias("profit"))
+    totals = counted.unionByName(summed).groupBy("kind").agg(
+        F.sum("n").alias("n"), F.sum("sales").alias("s"), F.sum("profit").alias("p"))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = f"batch={batch_id}"
-        batch.agg(exact_sum("sales").alias("s"), exact_sum("profit").alias("p")) \
-            .write.mode("overwrite").parquet(os.path.join(state, "sums", part))
-        batch.select("order_id").filter(F.col("order_id").isNotNull()).distinct() \
-            .write.mode("overwrite").parquet(os.path.join(state, "orders", part))
-        batch.select("customer_name").filter(F.col("customer_name").isNotNull()).distinct() \
-            .write.mode("overwrite").parquet(os.path.join(state, "customers", part))
-        sums = spark.read.parquet(os.path.join(state, "sums")).agg(F.sum("s").alias("s"), F.sum("p").alias("p"))
-        orders = spark.read.parquet(os.path.join(state, "orders")).agg(
-            F.countDistinct("order_id").alias("total_orders"))
-        customers = spark.read.parquet(os.path.join(state, "customers")).agg(
-            F.countDistinct("customer_name").alias("unique_customers"))
-        s, o, c = sums.first(), orders.first()[0], customers.first()[0]
-        row = spark.createDataFrame([(s["s"], s["p"], int(o), int(c))],
-                                    "s decimal(28,4), p decimal(28,4), total_orders bigint, unique_customers bigint")
+        row = batch.agg(
+            F.max(F.when(F.col("kind") == "sums", F.col("s"))).alias("s"),
+            F.max(F.when(F.col("kind") == "sums", F.col("p"))).alias("p"),
+            F.coalesce(F.max(F.when(F.col("kind") == "orders", F.col("n"))), F.lit(0)).alias("total_orders"),
+            F.coalesce(F.max(F.when(F.col("kind") == "customers", F.col("n"))), F.lit(0)).alias("unique_customers"))
         summary = row.select(
             money("s").alias("total_revenue"), money("p").alias("total_profit"),
-            kpis.pct("p", "s", 2).alias("profit_margin_pct"), "total_orders",
-            kpis.round_half_up(F.try_divide(F.col("s").cast("double"), F.col("total_orders").cast("double")), 2)
-            .alias("avg_order_value"), "unique_customers")
-        summary.write.mode("overwrite").parquet(os.path.join(state, "summary"))
+            pct("p", "s", 2).alias("profit_margin_pct"), F.col("total_orders").cast("long").alias("total_orders"),
+            round_half_up(F.try_divide(F.col("s").cast("double"), F.col("total_orders").cast("double")), 2)
+            .alias("avg_order_value"), F.col("unique_customers").cast("long").alias("unique_customers"))
+        summary.write.mode("overwrite").parquet(path)
 
-    return _start(clean_stream(lines), checkpoint, trigger, foreachBatch=publish)
+    return _start(totals, checkpoint, trigger, outputMode="complete", foreachBatch=publish)
 
 
 def hourly_intake(lines: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
