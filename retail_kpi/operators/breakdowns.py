@@ -14,7 +14,7 @@ from retail_kpi.functions import dates
 from retail_kpi.functions.bands import DISCOUNT_BAND_SQL
 from retail_kpi.functions.money import exact_sum, mean_pct, money, pct, round_half_up, to_double
 from retail_kpi.operators.fact_sql import FACT_SALES_CTE, mean_pct_sql, money_sql, pct_sql, round_sql, sum_sql
-from retail_kpi.operators.kpis import asc, desc, with_discount_band
+from retail_kpi.operators.kpis import asc, with_discount_band
 from retail_kpi.operators.lookups import sized_broadcast
 
 

@@ -67,6 +67,27 @@ def derived_columns() -> dict:
     }
 
 
+def add_date_parts(df: DataFrame) -> DataFrame:
+    """Append order_year, order_month, order_month_name, order_ym and order_quarter."""
+    exprs = derived_columns()
+    return df.withColumns({c: exprs[c] for c in DERIVED_COLUMNS[:5]})
+
+
+def add_fulfillment_days(df: DataFrame) -> DataFrame:
+    """Append days from order to shipment (null when either date is missing, negative kept)."""
+    return df.withColumn("fulfillment_days", derived_columns()["fulfillment_days"])
+
+
+def add_profit_margin(df: DataFrame) -> DataFrame:
+    """Append profit / sales rounded to 4 places, ties to even."""
+    return df.withColumn("profit_margin", derived_columns()["profit_margin"])
+
+
+def add_loss_flag(df: DataFrame) -> DataFrame:
+    """Append is_loss = profit < 0."""
+    return df.withColumn("is_loss", derived_columns()["is_loss"])
+
+
 def add_derived_columns(df: DataFrame) -> DataFrame:
     """Append the derived columns after the existing ones."""
     exprs = derived_columns()

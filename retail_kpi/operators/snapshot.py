@@ -7,7 +7,7 @@ The arrays hold one element per group of a KPI (months, regions, ...), so
 the document's size does not grow with the number of lines.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,7 +85,7 @@ def payload_type(result: DataFrame) -> T.StructType:
 
 def snapshot_json(snapshot: DataFrame) -> DataFrame:
     """The snapshot as one JSON document (one string column ``value``), nulls written as null."""
-    return snapshot.select(F.to_json(F.struct(*SNAPSHOT_KEYS), {"ignoreNullFields": "false"}).alias("value"))
+    return snapshot.select(json_record(SNAPSHOT_KEYS).alias("value"))
 
 
 def write_snapshot(snapshot: DataFrame, path: str) -> None:
@@ -93,13 +93,22 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
     snapshot_json(snapshot).coalesce(1).write.mode("overwrite").text(path)
 
 
+def json_record(columns) -> Column:
+    """One JSON object of the given columns, keyed by name in that order; nulls written as null."""
+    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+
+
+def to_json_records(result: DataFrame) -> DataFrame:
+    """Each row of ``result`` as a JSON object in the column ``record``."""
+    return result.select(json_record(result.columns).alias("record"))
+
+
 def serve_kpi_json(fact: DataFrame) -> DataFrame:
     """One JSON record per result row of each endpoint: (endpoint, position, record)."""
     out = None
     for _, endpoint, result, order in served_results(fact):
-        record = F.to_json(F.struct(*[F.col(c) for c in result.columns]), {"ignoreNullFields": "false"})
         part = _positioned(result, order).select(F.lit(endpoint).alias("endpoint"),
                                                  F.col("position").cast("int").alias("position"),
-                                                 record.alias("record"))
+                                                 json_record(result.columns).alias("record"))
         out = part if out is None else out.unionByName(part)
     return out

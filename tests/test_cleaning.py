@@ -57,3 +57,10 @@ def test_results_do_not_depend_on_partitioning(raw):
     one = kpis.revenue_by_category(cleaning.build_fact(raw.coalesce(1))).collect()
     many = kpis.revenue_by_category(cleaning.build_fact(raw.repartition(7))).collect()
     assert one == many
+
+
+def test_step_functions_equal_the_combined_derivation(raw):
+    valid = cleaning.fill_missing_measures(cleaning.drop_exact_duplicates(cleaning.filter_valid_sales(raw)))
+    stepwise = cleaning.add_loss_flag(cleaning.add_profit_margin(cleaning.add_fulfillment_days(
+        cleaning.add_date_parts(valid))))
+    assert sorted(stepwise.collect()) == sorted(cleaning.build_fact(raw).collect())
