@@ -38,8 +38,9 @@ def drop_exact_duplicates(df: DataFrame, copy_key=COPY_KEY) -> DataFrame:
 
 
 def is_valid() -> Column:
-    """``sales > 0 AND quantity >= 1`` with a missing value failing."""
-    return F.coalesce((F.col("sales") > 0) & (F.col("quantity") >= 1), F.lit(False))
+    """``sales > 0 AND quantity >= 1`` with a missing value failing; a NaN sale counts as missing."""
+    sales = F.col("sales")
+    return F.coalesce((sales > 0) & ~F.isnan(sales) & (F.col("quantity") >= 1), F.lit(False))
 
 
 def filter_valid_sales(df: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def cleaning_report(raw: DataFrame, copy_key=COPY_KEY) -> DataFrame:
 
 def invalid_reason() -> Column:
     """Why a line fails validation: the first of four reasons that applies."""
-    return (F.when(F.col("sales").isNull(), "sales missing")
+    return (F.when(F.col("sales").isNull() | F.isnan("sales"), "sales missing")
             .when(F.col("sales") <= 0, "sales not positive")
             .when(F.col("quantity").isNull(), "quantity missing")
             .when(F.col("quantity") < 1, "quantity below 1"))
