@@ -1,40 +1,70 @@
 """A stored table of the current version of every order line, maintained by merges.
 
-Each merge reads the committed table, merges the incoming lines into it
-(``versions.merge_latest``) and writes the result into a new folder that
-a commit file then makes current. Merging the same input twice changes
-nothing, and a merge stopped before its commit leaves the previous table
-in place, so rerunning it loses nothing.
+Rows are spread over ``buckets`` hash buckets of ``row_id``. A merge reads
+only the buckets its incoming lines fall into (their bucket numbers are at
+most ``buckets`` values), merges with ``versions.merge_latest`` and writes
+those buckets into a new folder. A commit file then records, for every
+bucket, the folder holding its current rows. Merging the same input twice
+changes nothing, and a merge stopped before its commit leaves the previous
+table in place, so rerunning it loses nothing. Folders replaced by later
+merges stay on disk until an operator removes them.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retail_kpi.operators.versions import latest_versions, merge_latest
+from retail_kpi.operators.versions import latest_versions
 from retail_kpi.plans import store
 from retail_kpi.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
+from retail_kpi.session import cut_lineage
+
+BUCKETS = 64
+
+
+def bucket_of(row_id, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(row_id), F.lit(buckets)).cast("int")
+
+
+def _bucket_paths(record: dict) -> dict:
+    return {int(b): path for b, path in record.get("buckets", {}).items()}
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The committed current-lines table (empty before the first merge)."""
+def read_current(spark: SparkSession, table: str, buckets=None) -> DataFrame:
+    """The committed current-lines table, or only the given buckets of it (empty before the first merge)."""
     done = store.commits(spark, table)
-    if not done:
+    paths = _bucket_paths(done[-1]) if done else {}
+    wanted = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+    if not wanted:
         return spark.createDataFrame([], ORDER_LINE_SCHEMA)
-    return spark.read.parquet(done[-1]["folder"]).select(*ORDER_LINE_COLUMNS)
+    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(*wanted).select(*ORDER_LINE_COLUMNS)
 
 
-def merge_into(spark: SparkSession, table: str, incoming: DataFrame, source_id: str | None = None) -> int:
+def merge_into(spark: SparkSession, table: str, incoming: DataFrame, source_id: str | None = None,
+               buckets: int = BUCKETS) -> int:
     """Merge ``incoming`` into the stored table and commit; returns the commit sequence number.
 
     With ``source_id`` (for instance a micro-batch id) a delivery already
     committed under that id is not merged again.
     """
     done = store.commits(spark, table)
-    if source_id is not None and any(c.get("source") == source_id for c in done):
-        return next(c["seq"] for c in done if c.get("source") == source_id)
-    current = read_current(spark, table)
-    merged = merge_latest(current, incoming) if done else latest_versions(incoming.select(*ORDER_LINE_COLUMNS))
+    if source_id is not None:
+        for record in done:
+            if record.get("source") == source_id:
+                return record["seq"]
+    if done and done[-1].get("bucket_count", buckets) != buckets:
+        buckets = done[-1]["bucket_count"]
+    rows = cut_lineage(incoming.select(*ORDER_LINE_COLUMNS).withColumn("_bucket", bucket_of(F.col("row_id"), buckets)))
+    touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
+    current = read_current(spark, table, set(touched)).withColumn("_bucket", bucket_of(F.col("row_id"), buckets))
+    merged = latest_versions(current.unionByName(rows))
     folder = store.new_folder(table, "lines")
-    merged.write.parquet(folder)
+    merged.write.partitionBy("_bucket").parquet(folder)
+    paths = _bucket_paths(done[-1]) if done else {}
+    for b in touched:
+        paths[b] = os.path.join(folder, f"_bucket={b}")
     seq = (done[-1]["seq"] + 1) if done else 0
-    store.commit(spark, table, {"seq": seq, "folder": folder, "source": source_id})
+    store.commit(spark, table, {"seq": seq, "source": source_id, "bucket_count": buckets,
+                                "buckets": {str(b): p for b, p in sorted(paths.items())}})
     return seq
