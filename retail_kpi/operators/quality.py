@@ -35,7 +35,7 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
 
     The table is unpivoted into (column, value) cells in one pass; values
     are compared through their text form, which is one-to-one for every
-    column type. A partial aggregate on (column, value) collapses repeats
+    column type once a negative zero is read as zero. A partial aggregate on (column, value) collapses repeats
     before the shuffle.
     """
     cells = []
@@ -43,7 +43,9 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
         c = F.col(field.name)
         is_double = isinstance(field.dataType, (T.DoubleType, T.FloatType))
         nan = F.isnan(c) if is_double else F.lit(False)
-        value = F.when(c.isNull() | nan, F.lit(None)).otherwise(c.cast("string"))
+        # Adding 0.0 turns -0.0 into 0.0, so doubles equal in value share one text form.
+        text = (c + F.lit(0.0)).cast("string") if is_double else c.cast("string")
+        value = F.when(c.isNull() | nan, F.lit(None)).otherwise(text)
         cells.append(F.struct(F.lit(field.name).alias("column_name"), value.alias("v"),
                               F.coalesce(nan, F.lit(False)).alias("nan")))
     long = raw.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
