@@ -44,8 +44,13 @@ def is_valid() -> Column:
 
 
 def filter_valid_sales(df: DataFrame) -> DataFrame:
-    """Keep lines with positive sales and at least one unit."""
-    return df.filter(is_valid())
+    """Keep lines with positive sales and at least one unit (a missing or NaN value fails).
+
+    Written as a plain conjunction on the stored columns so Catalyst can
+    push the bounds into the Parquet scan.
+    """
+    sales = F.col("sales")
+    return df.filter((sales > 0) & ~F.isnan(sales) & (F.col("quantity") >= 1))
 
 
 def fill_missing_measures(df: DataFrame) -> DataFrame:
@@ -100,8 +105,7 @@ def build_fact(raw: DataFrame, copy_key=COPY_KEY) -> DataFrame:
 
     NaN in a measure counts as missing. Text passes byte for byte.
     """
-    lines = nan_to_null(raw, MEASURE_COLUMNS)
-    valid = filter_valid_sales(lines)
+    valid = nan_to_null(filter_valid_sales(raw), MEASURE_COLUMNS)
     distinct = drop_exact_duplicates(valid, copy_key)
     return add_derived_columns(fill_missing_measures(distinct))
 

@@ -13,7 +13,7 @@ from retail_kpi.sources import tables
 
 def fact_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows of the order-line feed in ``folder`` (not stored)."""
-    return cleaning.build_fact(tables.order_lines(spark, folder))
+    return cleaning.build_fact(tables.raw_order_lines(spark, folder))
 
 
 def build_fact_sales(spark, folder):
