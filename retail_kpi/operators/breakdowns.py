@@ -354,3 +354,37 @@ SELECT category, region, {money_sql('sales')} AS revenue, {money_sql('profit')}
 FROM fact_sales WHERE category IS NOT NULL AND region IS NOT NULL
 GROUP BY CUBE (category, region)
 """
+
+
+# Scale at which a line's list value is summed.
+LIST_VALUE = "decimal(30,8)"
+
+
+def discount_given_by_sub_category(fact: DataFrame) -> DataFrame:
+    """List value given away as discount per sub-category, and its share of the list value.
+
+    A line's list value is ``sales / (1 - discount)``; lines with a discount
+    of 1 or more have no list value and are left out of both sums. Each
+    line's list value is held to 8 places so the sums are exact.
+    """
+    priced = fact.filter(F.col("discount") < 1)
+    list_value = (F.col("sales") / (F.lit(1.0) - F.col("discount"))).cast(LIST_VALUE)
+    per = priced.groupBy("sub_category").agg(
+        F.sum(list_value).alias("lv"), F.sum(list_value - F.col("sales").cast(LIST_VALUE)).alias("given"),
+        F.count(F.lit(1)).cast("long").alias("lines"))
+    return per.select("sub_category", "lines", money("lv").alias("list_value"),
+                      money("given").alias("discount_given"), pct("given", "lv", 2).alias("discount_pct"))
+
+
+DISCOUNT_GIVEN_BY_SUB_CATEGORY_SQL = FACT_SALES_CTE + f"""
+, per AS (
+    SELECT sub_category, sum(CAST(sales / (1.0 - discount) AS DECIMAL(30,8))) AS lv,
+           sum(CAST(sales / (1.0 - discount) AS DECIMAL(30,8)) - CAST(sales AS DECIMAL(30,8))) AS given,
+           CAST(count(*) AS BIGINT) AS lines
+    FROM fact_sales WHERE discount < 1 GROUP BY sub_category
+)
+SELECT sub_category, lines, CAST(round(lv, 2) AS DOUBLE) AS list_value,
+       CAST(round(given, 2) AS DOUBLE) AS discount_given,
+       {pct_sql('CAST(given AS DOUBLE)', 'CAST(lv AS DOUBLE)', 2)} AS discount_pct
+FROM per
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from retail_kpi.functions import dates
 from retail_kpi.operators.cleaning import COPY_KEY
+from retail_kpi.functions.money import money
 from retail_kpi.operators.fact_sql import FACT_SALES_CTE
 from retail_kpi.operators.lookups import sized_broadcast
 from retail_kpi.schema import LINE_COLUMNS
@@ -200,3 +201,35 @@ FROM diffs WHERE len(changed_columns) > 0
 
 
 RESEND_CORRECTIONS_SQL = _resend_sql()
+
+
+def returns_by_month(raw: DataFrame) -> DataFrame:
+    """Returned lines per order month: distinct raw lines with negative quantity or negative sales.
+
+    The fact-table load rejects these lines as invalid, so the dashboard's
+    revenue is gross of returns; this report shows what was given back.
+    Copies count once; NaN counts as missing.
+    """
+    lines = drop_copies(raw)
+    returned = lines.filter((F.col("quantity") < 0) | (F.col("sales") < 0))
+    return (returned.groupBy(dates.year_month(F.col("order_date")).alias("order_ym"))
+            .agg(F.count(F.lit(1)).cast("long").alias("return_lines"),
+                 F.coalesce(F.sum(F.abs("quantity")), F.lit(0)).cast("long").alias("units_returned"),
+                 F.coalesce(money(F.sum(F.abs(F.col("sales")).cast("decimal(18,4)"))), F.lit(0.0))
+                 .alias("amount_returned"))
+            .orderBy(F.col("order_ym").asc_nulls_first()))
+
+
+def drop_copies(raw: DataFrame) -> DataFrame:
+    """Raw lines with NaN read as null and exact copies collapsed."""
+    from retail_kpi.sources.tables import nan_to_null
+    return nan_to_null(raw).dropDuplicates(list(COPY_KEY))
+
+
+RETURNS_BY_MONTH_SQL = FACT_SALES_CTE + """
+SELECT strftime(order_date, '%Y-%m') AS order_ym, CAST(count(*) AS BIGINT) AS return_lines,
+       CAST(coalesce(sum(abs(quantity)), 0) AS BIGINT) AS units_returned,
+       coalesce(CAST(round(sum(CAST(abs(sales) AS DECIMAL(18,4))), 2) AS DOUBLE), 0.0) AS amount_returned
+FROM distinct_lines WHERE quantity < 0 OR sales < 0
+GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

@@ -334,3 +334,13 @@ def monthly_revenue_forecast(spark, folder):
 def customer_kmeans_rfm(spark, folder):
     """Customer clusters by recency, frequency and monetary value."""
     return models.customer_kmeans_rfm(fact_from_tables(spark, folder))
+
+
+def returns_by_month(spark, folder):
+    """Returned lines, units and amount per order month (lines the load rejects)."""
+    return quality.returns_by_month(tables.raw_order_lines(spark, folder))
+
+
+def discount_given_by_sub_category(spark, folder):
+    """List value given away as discount per sub-category."""
+    return breakdowns.discount_given_by_sub_category(fact_from_tables(spark, folder))
