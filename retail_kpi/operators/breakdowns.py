@@ -55,15 +55,16 @@ FROM fact_sales GROUP BY order_ym, category
 def yoy_monthly_growth(fact: DataFrame) -> DataFrame:
     """Monthly revenue against the same month a year earlier, as percent growth.
 
-    The monthly aggregate joins itself on the month twelve months back; both
-    sides hold one row per month, and Spark reuses the one aggregate.
+    A window partitioned by calendar month and ordered by year, framed at
+    exactly one year back, finds the prior month; a month without a prior
+    gets an empty frame and so a null. The plan reads the fact once.
     """
     months = (fact.filter(F.col("order_ym").isNotNull())
-              .groupBy("order_ym").agg(exact_sum("sales").alias("s")))
-    prior = months.select(
-        F.date_format(F.add_months(F.to_date(F.concat("order_ym", F.lit("-01"))), 12), "yyyy-MM").alias("order_ym"),
-        F.col("s").alias("ps"))
-    joined = months.join(prior, "order_ym", "left")
+              .groupBy("order_ym").agg(exact_sum("sales").alias("s"))
+              .withColumn("_y", F.substring("order_ym", 1, 4).cast("int"))
+              .withColumn("_m", F.substring("order_ym", 6, 2).cast("int")))
+    prior = F.sum("s").over(Window.partitionBy("_m").orderBy("_y").rangeBetween(-1, -1))
+    joined = months.withColumn("ps", prior)
     return joined.select(
         "order_ym",
         money("s").alias("revenue"),

@@ -93,17 +93,23 @@ FROM scored
 
 
 def cohort_retention(fact: DataFrame) -> DataFrame:
-    """Active customers per first-order-month cohort and months since the cohort month."""
+    """Active customers per first-order-month cohort and months since the cohort month.
+
+    Lines reduce to distinct (customer, month) pairs; a window per customer
+    over those few rows gives each pair its cohort, and a window per cohort
+    over the counted rows gives the cohort size (its months-since-0 count),
+    so the plan reads the fact once and joins nothing.
+    """
     rows = _named(fact).filter(F.col("order_date").isNotNull())
     month = F.date_trunc("month", F.col("order_date")).cast("date")
     active = rows.select("customer_name", month.alias("m")).distinct()
-    cohorts = active.groupBy("customer_name").agg(F.min("m").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cohort = F.min("m").over(Window.partitionBy("customer_name"))
     since = F.months_between(F.col("m"), F.col("cohort")).cast("int")
-    counts = (active.join(cohorts, "customer_name")
+    counts = (active.withColumn("cohort", cohort)
               .groupBy("cohort", since.alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    return (counts.join(sizes, "cohort")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return (counts.withColumn("cohort_size", size)
             .select(F.date_format("cohort", "yyyy-MM").alias("cohort_ym"), "months_since",
                     F.col("cohort_size").cast("long").alias("cohort_size"),
                     F.col("active_customers").cast("long").alias("active_customers"),
