@@ -100,12 +100,16 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *[exprs[c].alias(c) for c in DERIVED_COLUMNS])
 
 
-def build_fact(raw: DataFrame, copy_key=COPY_KEY) -> DataFrame:
+def build_fact(raw: DataFrame, copy_key=COPY_KEY, where: Column | None = None) -> DataFrame:
     """Raw order lines → fact rows: the input columns unchanged, then the 8 derived ones.
 
-    NaN in a measure counts as missing. Text passes byte for byte.
+    NaN in a measure counts as missing. Text passes byte for byte. ``where``
+    optionally keeps only lines meeting a condition on their stored values;
+    copies share those values, so it runs before the dedupe and shrinks its
+    shuffle (Catalyst cannot move it there by itself).
     """
-    valid = nan_to_null(filter_valid_sales(raw), MEASURE_COLUMNS)
+    lines = raw if where is None else raw.filter(where)
+    valid = nan_to_null(filter_valid_sales(lines), MEASURE_COLUMNS)
     distinct = drop_exact_duplicates(valid, copy_key)
     return add_derived_columns(fill_missing_measures(distinct))
 

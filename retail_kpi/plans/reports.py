@@ -6,14 +6,15 @@ the raw feed through the fact-table cleaning to the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_kpi.operators import approx, breakdowns, cleaning, customers, dimensions, kpis, models, orders, products, quality
 from retail_kpi.sources import tables
 
 
-def fact_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact rows of the order-line feed in ``folder`` (not stored)."""
-    return cleaning.build_fact(tables.raw_order_lines(spark, folder))
+def fact_from_tables(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    """The fact rows of the order-line feed in ``folder`` (not stored), optionally only those meeting ``where``."""
+    return cleaning.build_fact(tables.raw_order_lines(spark, folder), where=where)
 
 
 def build_fact_sales(spark, folder):
@@ -73,7 +74,7 @@ def fulfillment_by_ship_mode(spark, folder):
 
 def loss_making_items(spark, folder):
     """The 25 lines with the most negative profit."""
-    return kpis.loss_making_items(fact_from_tables(spark, folder))
+    return kpis.loss_making_items(fact_from_tables(spark, folder, where=F.col("profit") < 0))
 
 
 def bi_measures(spark, folder):
@@ -268,7 +269,8 @@ def data_quality_profile(spark, folder):
 
 def negative_fulfillment_lines(spark, folder):
     """Fact lines that ship before they are ordered."""
-    return quality.negative_fulfillment_lines(fact_from_tables(spark, folder))
+    late_first = F.datediff(F.col("ship_date"), F.col("order_date")) < 0
+    return quality.negative_fulfillment_lines(fact_from_tables(spark, folder, where=late_first))
 
 
 def reference_conformance(spark, folder):
