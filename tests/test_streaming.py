@@ -23,3 +23,32 @@ def test_fact_append_drops_copies_across_batches(spark, scratch):
     stream = stream_feed.read_feed_stream(spark, scratch + "/feed", max_files_per_trigger=1)
     jobs.fact_append(stream, scratch + "/out", scratch + "/ckpt", trigger={"availableNow": True}).awaitTermination()
     assert read_fact(spark, scratch + "/out").count() == len(want)
+
+
+def _deliver(spark, rows, folder):
+    frame(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _run(job, spark, scratch, out, **kw):
+    stream = stream_feed.read_feed_stream(spark, scratch + "/feed", max_files_per_trigger=1)
+    job(stream, out, scratch + "/ckpt-" + job.__name__, trigger={"availableNow": True}, **kw).awaitTermination()
+
+
+def test_restarts_resume_without_loss_or_repeats(spark, scratch):
+    from retail_kpi.operators import kpis
+    rows = edge_lines() + [line(12, "G", customer="Ann Ode", extract_ts=dt.datetime(2025, 1, 2)),
+                           line(13, "G", customer="Ann Ode", profit=-3.0, extract_ts=dt.datetime(2025, 1, 2))]
+    rows.sort(key=lambda r: r[16])
+    half = len(rows) // 2
+    _deliver(spark, rows[:half], scratch + "/feed")
+    outs = {job: f"{scratch}/out-{job.__name__}" for job in (jobs.kpi_summary, jobs.monthly_trend, jobs.loss_alerts)}
+    for job, out in outs.items():
+        _run(job, spark, scratch, out)
+    _deliver(spark, rows[half:], scratch + "/feed")
+    for job, out in outs.items():
+        _run(job, spark, scratch, out)
+    fact = cleaning.build_fact(frame(spark, rows))
+    assert spark.read.parquet(outs[jobs.kpi_summary]).collect() == kpis.kpi_summary(fact).collect()
+    assert sorted(spark.read.parquet(outs[jobs.monthly_trend]).collect()) == sorted(kpis.monthly_trend(fact).collect())
+    alerts = spark.read.parquet(outs[jobs.loss_alerts])
+    assert alerts.count() == fact.filter("profit < 0").count() == alerts.distinct().count()
