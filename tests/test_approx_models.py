@@ -16,7 +16,9 @@ def fact(request, spark, data_root):
     folder = os.path.join(data_root, request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"no {request.param} data")
-    return fact_from_tables(spark, folder).cache()
+    fact = fact_from_tables(spark, folder).cache()
+    yield fact
+    fact.unpersist()
 
 
 def _rank_ok(values, got, q, tol):
