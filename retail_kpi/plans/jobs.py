@@ -92,4 +92,4 @@ def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> Da
                                           n_orders=int(n_orders), seed=seed)
     path = work_folder(spark, "generated_lines")
     write_sales_csv(lines, path)
-    return feed.load_sales_feed(feed.read_sales_csv(spark, path))
+    return feed.read_sales_csv(spark, path, strict=True)

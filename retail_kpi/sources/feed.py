@@ -89,13 +89,27 @@ def quarantine(text: DataFrame) -> DataFrame:
     return rows.filter(F.size(FAILED) > 0).withColumn("failed_column", F.col(FAILED)[0])
 
 
-def read_sales_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_text_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read delimited text with a header, every column as text, quotes doubled inside quoted fields."""
     return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("nullValue", None).option("emptyValue", "")
             .csv(path))
 
 
+def read_sales_csv(spark: SparkSession, path: str, sep: str = ",", strict: bool = False) -> DataFrame:
+    """Typed order lines from delimited text files with a header, bound by column name.
+
+    Rows with an unparsable value are left out (``quarantine`` of
+    ``read_text_csv`` lists them); with ``strict`` any such row is an error.
+    """
+    text = read_text_csv(spark, path, sep)
+    if strict:
+        bad = quarantine(text).select("failed_column").limit(1).collect()
+        if bad:
+            raise ValueError(f"unparsable value in column {bad[0][0]} of {path}")
+    return load_sales_feed(text)
+
+
 def _sql_blank(c: str) -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
     return f"CASE WHEN {c} NOT IN ({tokens}) THEN {c} END"

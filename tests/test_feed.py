@@ -42,5 +42,12 @@ def test_missing_column_fails(spark):
 def test_csv_round_trip(spark, scratch):
     lines = frame(spark, [r for r in edge_lines() if r[14] == r[14]]).drop("extract_ts")
     write_sales_csv(lines, scratch + "/csv")
-    back = feed.load_sales_feed(feed.read_sales_csv(spark, scratch + "/csv"))
+    back = feed.read_sales_csv(spark, scratch + "/csv", strict=True)
     assert sorted(back.collect()) == sorted(lines.collect())
+
+
+def test_strict_csv_read_fails_on_bad_values(spark, scratch):
+    text_rows(spark, [{}, {"quantity": "2.5"}]).write.option("header", True).csv(scratch + "/bad")
+    assert feed.read_sales_csv(spark, scratch + "/bad").count() == 1
+    with pytest.raises(ValueError):
+        feed.read_sales_csv(spark, scratch + "/bad", strict=True)
