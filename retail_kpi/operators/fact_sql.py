@@ -62,3 +62,6 @@ def mean_pct_sql(col: str) -> str:
     """SQL for ``round(mean(col) * 100, 2)`` with an exact sum."""
     mean = f"CAST(sum(CAST({col} AS DECIMAL(18,4))) AS DOUBLE) / NULLIF(CAST(count({col}) AS DOUBLE), 0)"
     return round_sql(f"({mean}) * 100.0", 2)
+
+# Reference SQL of the cleaned fact rows themselves.
+FACT_SALES_SQL = FACT_SALES_CTE + "SELECT * FROM fact_sales"
