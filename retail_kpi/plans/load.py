@@ -13,17 +13,35 @@ from pyspark.sql import functions as F
 
 from retail_kpi.operators import cleaning
 from retail_kpi.operators.dimensions import VIEW_SQL
-from retail_kpi.schema import DERIVED_COLUMNS, LINE_COLUMNS
+from retail_kpi.schema import DERIVED_COLUMNS, LINE_COLUMNS, MEASURE_COLUMNS
+from retail_kpi.sources.tables import nan_to_null
 from retail_kpi.sources import feed
 
 
+LAYOUT_SORT = ["order_year", "order_date", "region", "category"]
+
+
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Replace the stored fact table at ``path``."""
+    """Replace the stored fact table at ``path`` with already cleaned rows."""
     (fact.repartitionByRange(F.col("order_date"), F.col("row_id"))
-     .sortWithinPartitions("order_year", "order_date", "region", "category")
+     .sortWithinPartitions(*LAYOUT_SORT)
      .write.mode("overwrite").partitionBy("order_year").parquet(path))
 
 
+def write_fact_from_lines(raw: DataFrame, path: str, copy_key=cleaning.COPY_KEY) -> None:
+    """Clean raw lines and replace the stored fact table at ``path``, with one shuffle.
+
+    Copies agree in every column, so deduplicating on (order_date, copy
+    key) is the same as on the copy key alone; a range partitioning on
+    exactly those columns then serves both the dedupe and the date layout.
+    """
+    key = ["order_date", *copy_key]
+    valid = nan_to_null(cleaning.filter_valid_sales(raw), MEASURE_COLUMNS)
+    ranged = valid.repartitionByRange(*[F.col(c) for c in key])
+    fact = cleaning.add_derived_columns(cleaning.fill_missing_measures(ranged.dropDuplicates(key)))
+    fact.sortWithinPartitions(*LAYOUT_SORT).write.mode("overwrite").partitionBy("order_year").parquet(path)
+
+
 def read_fact(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """The stored fact table with its columns in table order (the layout column moves back in place)."""
     df = spark.read.parquet(path)
@@ -42,7 +60,7 @@ def register_views(spark: SparkSession, fact: DataFrame) -> None:
 
 def load_fact_sales(spark: SparkSession, raw: DataFrame, path: str, copy_key=cleaning.COPY_KEY) -> DataFrame:
     """Clean ``raw`` into ``fact_sales`` at ``path``, register the views, and return the load report."""
-    write_fact(cleaning.build_fact(raw, copy_key), path)
+    write_fact_from_lines(raw, path, copy_key)
     register_views(spark, read_fact(spark, path))
     return cleaning.cleaning_report(raw, copy_key)
 
