@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retail_kpi.functions import dates
 from retail_kpi.functions.money import margin_4
+from retail_kpi.operators.fact_sql import FACT_SALES_CTE
 from retail_kpi.schema import DERIVED_COLUMNS, MEASURE_COLUMNS
 from retail_kpi.sources.tables import nan_to_null
 
@@ -153,12 +154,7 @@ def quarantine_invalid_lines(raw: DataFrame, copy_key=COPY_KEY) -> DataFrame:
     return drop_exact_duplicates(rejected, copy_key).withColumn("reason", invalid_reason())
 
 
-def _reference_sql():
-    from retail_kpi.operators.fact_sql import FACT_SALES_CTE
-    return FACT_SALES_CTE
-
-
-CLEANING_REPORT_SQL = _reference_sql() + """
+CLEANING_REPORT_SQL = FACT_SALES_CTE + """
 , counts AS (
     SELECT (SELECT count(*) FROM lines) AS rows_in,
            (SELECT count(*) FROM distinct_lines) AS distinct_rows,
@@ -170,7 +166,7 @@ SELECT CAST(rows_in AS BIGINT) AS rows_in, CAST(distinct_rows - invalid_rows AS
 FROM counts
 """
 
-QUARANTINE_INVALID_LINES_SQL = _reference_sql() + """
+QUARANTINE_INVALID_LINES_SQL = FACT_SALES_CTE + """
 SELECT *, CASE WHEN sales IS NULL THEN 'sales missing' WHEN sales <= 0 THEN 'sales not positive'
                WHEN quantity IS NULL THEN 'quantity missing' WHEN quantity < 1 THEN 'quantity below 1' END AS reason
 FROM distinct_lines WHERE NOT coalesce(sales > 0 AND quantity >= 1, false)

@@ -5,12 +5,14 @@ Each job writes into a new folder under the cluster's checkpoint folder
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retail_kpi.operators import snapshot
+from retail_kpi.operators import generate, snapshot
 from retail_kpi.plans import current_lines, incremental, load, sql
 from retail_kpi.plans.reports import fact_from_tables
 from retail_kpi.session import work_folder
 from retail_kpi.sources import feed, tables
+from retail_kpi.sources.writers import write_sales_csv
 
 # A caller's statement over the stored table and a view, with a positional parameter.
 EXAMPLE_SQL = """
@@ -81,11 +83,6 @@ def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> Da
     The order count is taken from the data so the job grows with it; the
     lookup tables of ``folder`` supply products, territories and ship modes.
     """
-    from pyspark.sql import functions as F
-
-    from retail_kpi.operators import generate
-    from retail_kpi.sources.writers import write_sales_csv
-
     n_orders = tables.order_lines(spark, folder).agg(F.countDistinct("order_id")).first()[0]
     lines = generate.generate_order_lines(spark, tables.product_catalog(spark, folder),
                                           tables.territories(spark, folder), tables.ship_modes(spark, folder),
