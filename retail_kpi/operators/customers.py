@@ -243,3 +243,38 @@ def customer_name_variants(fact: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list("customer_name")).alias("variants"),
                  F.sum("n").cast("long").alias("lines"), money(F.sum("s")).alias("revenue"))
             .filter(F.size("variants") >= 2))
+
+
+def new_vs_returning_by_month(fact: DataFrame) -> DataFrame:
+    """Per month: customers ordering for the first time and returning ones, with their revenue.
+
+    Lines reduce first to (customer, month) sums; a window per customer over
+    those few rows finds the customer's first month, so a large account
+    never puts its lines through one window partition.
+    """
+    rows = _named(fact).filter(F.col("order_date").isNotNull())
+    per = (rows.groupBy("customer_name", F.col("order_ym"))
+           .agg(exact_sum("sales").alias("s")))
+    first = F.min("order_ym").over(Window.partitionBy("customer_name"))
+    tagged = per.withColumn("is_new", F.col("order_ym") == first)
+    return (tagged.groupBy("order_ym")
+            .agg(F.count_if(F.col("is_new")).cast("long").alias("new_customers"),
+                 F.count_if(~F.col("is_new")).cast("long").alias("returning_customers"),
+                 F.coalesce(money(F.sum(F.when(F.col("is_new"), F.col("s")))), F.lit(0.0)).alias("new_revenue"),
+                 F.coalesce(money(F.sum(F.when(~F.col("is_new"), F.col("s")))), F.lit(0.0))
+                 .alias("returning_revenue"))
+            .orderBy("order_ym"))
+
+
+NEW_VS_RETURNING_BY_MONTH_SQL = FACT_SALES_CTE + """
+, per AS (
+    SELECT customer_name, order_ym, sum(CAST(sales AS DECIMAL(18,4))) AS s
+    FROM fact_sales WHERE customer_name IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+),
+tagged AS (SELECT *, order_ym = min(order_ym) OVER (PARTITION BY customer_name) AS is_new FROM per)
+SELECT order_ym, CAST(count(*) FILTER (WHERE is_new) AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_customers,
+       coalesce(CAST(round(sum(s) FILTER (WHERE is_new), 2) AS DOUBLE), 0.0) AS new_revenue,
+       coalesce(CAST(round(sum(s) FILTER (WHERE NOT is_new), 2) AS DOUBLE), 0.0) AS returning_revenue
+FROM tagged GROUP BY order_ym ORDER BY order_ym
+"""

@@ -346,3 +346,8 @@ def returns_by_month(spark, folder):
 def discount_given_by_sub_category(spark, folder):
     """List value given away as discount per sub-category."""
     return breakdowns.discount_given_by_sub_category(fact_from_tables(spark, folder))
+
+
+def new_vs_returning_by_month(spark, folder):
+    """New and returning customers and their revenue per month."""
+    return customers.new_vs_returning_by_month(fact_from_tables(spark, folder))
