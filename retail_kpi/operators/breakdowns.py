@@ -15,7 +15,9 @@ from retail_kpi.functions.bands import DISCOUNT_BAND_SQL
 from retail_kpi.functions.money import exact_sum, mean_pct, money, pct, round_half_up, to_double
 from retail_kpi.operators.fact_sql import FACT_SALES_CTE, mean_pct_sql, money_sql, pct_sql, round_sql, sum_sql
 from retail_kpi.operators.kpis import asc, with_discount_band
+from retail_kpi.operators import ranking
 from retail_kpi.operators.lookups import sized_broadcast
+from retail_kpi.session import cut_lineage
 
 
 def _revenue_profit_margin(df: DataFrame, keys) -> DataFrame:
@@ -243,16 +245,24 @@ FROM per
 
 
 def sub_category_margin_rank(fact: DataFrame) -> DataFrame:
-    """(category, sub_category) pairs ranked by unrounded margin; null margins last.
+    """(category, sub_category) pairs ranked by unrounded margin; null margins share the last rank.
 
-    The rank window spans all pairs, which the product catalogue bounds.
+    A pair's rank is one more than the number of pairs with a strictly
+    greater margin, counted by ``ranking.count_worse`` without a single-task
+    window; the small per-pair table is checkpointed because it is read
+    several times.
     """
-    per = (fact.groupBy("category", "sub_category")
-           .agg(exact_sum("sales").alias("s"), exact_sum("profit").alias("p"))
-           .withColumn("m", F.try_divide(to_double("p"), to_double("s"))))
-    rank = F.rank().over(Window.orderBy(F.col("m").desc_nulls_last()))
-    return per.select("category", "sub_category", money("s").alias("revenue"), money("p").alias("profit"),
-                      pct("p", "s", 2).alias("margin_pct"), rank.cast("int").alias("margin_rank"))
+    per = cut_lineage(fact.groupBy("category", "sub_category")
+                      .agg(exact_sum("sales").alias("s"), exact_sum("profit").alias("p"))
+                      .withColumn("m", F.try_divide(to_double("p"), to_double("s"))))
+    known = per.filter(F.col("m").isNotNull())
+    n_known = known.count()
+    ranked = ranking.count_worse(known, "m", True, "_higher").withColumn("_rank", F.col("_higher") + 1)
+    unranked = per.filter(F.col("m").isNull()).withColumn("_higher", F.lit(None).cast("long")) \
+        .withColumn("_rank", F.lit(n_known + 1).cast("long"))
+    both = ranked.unionByName(unranked)
+    return both.select("category", "sub_category", money("s").alias("revenue"), money("p").alias("profit"),
+                       pct("p", "s", 2).alias("margin_pct"), F.col("_rank").cast("int").alias("margin_rank"))
 
 
 SUB_CATEGORY_MARGIN_RANK_SQL = FACT_SALES_CTE + f"""
