@@ -49,3 +49,15 @@ def test_breakdowns_add_up_to_the_total(spark, small_dir):
         assert sum(r.total_profit for r in parts) == pytest.approx(total.total_profit, abs=1e-6)
     shares = [r.pct_of_revenue for r in kpis.segment_mix(fact).collect()]
     assert abs(sum(shares) - 100.0) <= 0.05 * len(shares)
+
+
+def test_bi_measures_slice(spark, small_dir):
+    from pyspark.sql import functions as F
+    fact = reports.fact_from_tables(spark, small_dir)
+    got = {r.region: r for r in kpis.bi_measures(fact, by=["region"], where="order_year = 2024").collect()}
+    rows = fact.filter(F.col("order_year") == 2024).select("region", "sales", "profit").collect()
+    for region, r in got.items():
+        mine = [x for x in rows if x.region == region]
+        assert r.total_revenue == pytest.approx(sum(x.sales for x in mine), abs=1e-6)
+        assert r.profit_margin == pytest.approx(sum(x.profit for x in mine) / sum(x.sales for x in mine), rel=1e-9)
+    assert set(got) == {x.region for x in rows}

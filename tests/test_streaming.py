@@ -52,3 +52,23 @@ def test_restarts_resume_without_loss_or_repeats(spark, scratch):
     assert sorted(spark.read.parquet(outs[jobs.monthly_trend]).collect()) == sorted(kpis.monthly_trend(fact).collect())
     alerts = spark.read.parquet(outs[jobs.loss_alerts])
     assert alerts.count() == fact.filter("profit < 0").count() == alerts.distinct().count()
+
+
+def test_hourly_intake_and_late_lines(spark, scratch):
+    from pyspark.sql import functions as F
+    t0 = dt.datetime(2024, 3, 1, 10, 15, 0)
+    rows = [line(1, "A", order_date=dt.date(2024, 3, 1), sales=10.0, extract_ts=t0),
+            line(1, "A", order_date=dt.date(2024, 3, 1), sales=10.0, extract_ts=t0),    # a copy counts as a line
+            line(2, "A", order_date=dt.date(2024, 1, 2), sales=float("nan"), extract_ts=t0 + dt.timedelta(minutes=30)),
+            line(3, "B", order_date=dt.date(2024, 1, 30), sales=5.25, extract_ts=t0 + dt.timedelta(hours=1)),
+            line(4, "C", order_date=None, sales=1.0, extract_ts=t0 + dt.timedelta(hours=3))]
+    _deliver(spark, rows[:3], scratch + "/feed")
+    _deliver(spark, rows[3:], scratch + "/feed")
+    _run(jobs.hourly_intake, spark, scratch, scratch + "/hourly")
+    _run(jobs.late_lines, spark, scratch, scratch + "/late")
+    hours = {r.window_start: (r.lines, r.orders, r.sales) for r in spark.read.parquet(scratch + "/hourly").collect()}
+    # The last hour stays open: no later line has moved the watermark past it.
+    assert hours == {dt.datetime(2024, 3, 1, 10): (3, 1, 20.0), dt.datetime(2024, 3, 1, 11): (1, 1, 5.25)}
+    late = {r.row_id: r.delay_days for r in spark.read.parquet(scratch + "/late").collect()}
+    assert late == {2: 59, 3: 31}
+    assert spark.read.parquet(scratch + "/late").select(F.countDistinct("row_id")).first()[0] == 2
