@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 from retail_kpi.operators import kpis
 from retail_kpi.session import cut_lineage
 
-# Endpoint paths of the served results, in publication order.
-ENDPOINTS = ["summary", "monthly-trend", "by-region", "by-category", "top-customers", "segment-mix",
-             "discount-impact"]
 # Snapshot keys, in document order.
 SNAPSHOT_KEYS = ["summary", "monthly_trend", "by_region", "by_category", "top_customers", "segment_mix",
                  "discount_impact"]
