@@ -7,9 +7,11 @@ benchmark items are searched backwards in it, located, and merged into spans.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ def cut_words(text: bytes, spans: list[dict]) -> bytes:
     return b"".join(out) + text[at:]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[list[tuple[str, bytes]]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
     """The benchmark items in blocks of about ``block_bytes``, the most that a task gets at once."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -115,6 +117,24 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[list[tuple[str, byte
         yield [(row["item_id"], row["text"].encode()) for row in items.where(block == i).collect()]
 
 
+def _search(phrases: Broadcast, merge: bool):
+    """The function that searches a column of texts; with ``merge``, it adds to what earlier blocks found."""
+
+    @F.arrow_udf(FOUND_KIND)
+    def search(column: pa.Array) -> pa.Array:
+        return pa.array(phrases.value.find(utf8(column)), FOUND)
+
+    @F.arrow_udf(FOUND_KIND)
+    def search_more(column: pa.Array, before: pa.Array) -> pa.Array:
+        found = phrases.value.find(utf8(column))
+        for now, old in zip(found, before.to_pylist()):
+            now["spans"] = merge_spans(now["spans"] + old["spans"])
+            now["items"] = sorted({*now["items"], *old["items"]})
+        return pa.array(found, FOUND)
+
+    return search_more if merge else search
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10,
                   block_bytes: int = 16 << 20) -> tuple[DataFrame, Column]:
     """Search all benchmark items (``item_id``, ``text``) in the texts of ``docs``.
@@ -129,21 +149,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", win
     while name in docs.columns:
         name += "_"
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(items, window))
-
-        @F.arrow_udf(FOUND_KIND)
-        def search(column: pa.Array, phrases=phrases) -> pa.Array:
-            return pa.array(phrases.value.find(utf8(column)), FOUND)
-
-        @F.arrow_udf(FOUND_KIND)
-        def search_more(column: pa.Array, before: pa.Array, phrases=phrases) -> pa.Array:
-            found = phrases.value.find(utf8(column))
-            for now, old in zip(found, before.to_pylist()):
-                now["spans"] = merge_spans(now["spans"] + old["spans"])
-                now["items"] = sorted({*now["items"], *old["items"]})
-            return pa.array(found, FOUND)
-
-        docs = docs.withColumn(name, search_more(F.col(text), F.col(name)) if number else search(F.col(text)))
+        search = _search(docs.sparkSession.sparkContext.broadcast(Phrases(items, window)), merge=number > 0)
+        docs = docs.withColumn(name, search(F.col(text), F.col(name)) if number else search(F.col(text)))
     return docs, F.col(name)
 
 
