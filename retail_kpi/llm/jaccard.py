@@ -92,7 +92,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
 def _n_shared(sets: DataFrame, shingles: str) -> DataFrame:
     """How many of the shortened shingles of each set occur in another set too."""
     found = shared_values(sets.select("doc_id", F.col(shingles).alias("values")))
-    return found.groupBy("doc_id").agg((F.sum(F.octet_length("shared")) / 4).alias("shared"))
+    return found.select("doc_id", (F.octet_length("shared") / 4).alias("shared"))
 
 
 def slice_keys(shingles: np.ndarray, n: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:

@@ -31,9 +31,9 @@ def shared_values(frame: DataFrame) -> DataFrame:
     """The values of each document that another document has too.
 
     ``frame`` has ``doc_id`` and ``values``, a binary of unsigned 32-bit integers. Returns ``doc_id`` and
-    ``shared``, in several rows per document. Tasks settle values that repeat among the documents of a
+    ``shared``, in the same form. Documents that share nothing are left out. Tasks settle values that repeat among the documents of a
     batch on their own and send every value once, so a very common value takes its bucket
-    no more room than the number of batches.
+    no more room than the number of batches. What the buckets find goes to blocks of documents.
     """
     n_buckets = max(1, -(-(frame.agg(F.sum(F.octet_length("values"))).first()[0] or 0) // (4 * PER_BUCKET)))
 
@@ -71,9 +71,19 @@ def shared_values(frame: DataFrame) -> DataFrame:
         values, owners = values[order], owners[order]
         same = values[1:] == values[:-1]
         shared = (np.append(same, False) | np.append(False, same))[:len(values)] & (owners != np.iinfo(np.int64).min)
-        ids, found = _by_owner(owners[shared], values[shared])
-        return pa.table({"doc_id": pa.array([*ids.tolist(), *[i for i, _ in settled]], pa.int64()),
-                         "shared": pa.array([*found.to_pylist(), *[v for _, v in settled]], pa.binary())})
+        values = np.concatenate([values[shared], *[np.frombuffer(v, np.uint32) for _, v in settled]])
+        owners = np.concatenate([owners[shared], np.repeat(np.array([i for i, _ in settled], np.int64), [len(v) // 4 for _, v in settled])])
+        order = np.lexsort((owners, owners % n_buckets))
+        values, owners = values[order], owners[order]
+        blocks, first = np.unique(owners % n_buckets, return_index=True)
+        first = np.append(first, len(owners))
+        return pa.table({"block": blocks, "doc_ids": binary_slices(owners, first), "values": binary_slices(values, first)})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(table.column("doc_ids").to_pylist()), np.int64)
+        ids, found = _by_owner(ids, np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint32))
+        return pa.table({"doc_id": ids, "shared": found})
 
     return (frame.select("doc_id", "values").mapInArrow(route, "bucket long, doc_ids binary, values binary, owners binary")
-            .groupBy("bucket").applyInArrow(match, "doc_id long, shared binary"))
+            .groupBy("bucket").applyInArrow(match, "block long, doc_ids binary, values binary")
+            .groupBy("block").applyInArrow(gather, "doc_id long, shared binary"))
