@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 from retail_kpi.llm.merging import front_code, merge_runs
 from retail_kpi.llm.shared import binary_slices, shared_values
 from retail_kpi.llm.texts import offsets, slices, utf8
+from retail_kpi.session import work_folder
 
 GRAM = 20
 UNKNOWN = np.iinfo(np.int64).max  # stands for a null id, which ranks after all others
+CONTEXTS_PER_BUCKET = 100_000
 BYTE_HASHES = np.random.default_rng(11).integers(0, 2 ** 32, 256, np.uint32)
 
 
@@ -140,23 +142,25 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     hashes, np.searchsorted(at, offsets([len(t) for t in texts[a:b]])))], ["doc_id", "values"])
 
     gram_sets = docs.select("doc_id", "text").mapInArrow(grams, "doc_id long, values binary")
-    found = shared_values(gram_sets).groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
+    folder = work_folder(docs.sparkSession, "shared-grams")
+    shared_values(gram_sets).write.parquet(folder)
+    found = docs.sparkSession.read.schema("doc_id long, shared binary").parquet(folder)
     ids = docs.select("doc_id", "text_id")
     repeated = ids.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     copied = ids.join(repeated, "text_id").where("doc_id > first_id").select("doc_id", "text_id").distinct()
     open_docs = docs.join(found, "doc_id").join(copied, ["doc_id", "text_id"], "left_anti")
     size = 2 * length - GRAM
-    n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(1, -(-(found.agg(F.sum(F.octet_length("shared"))).first()[0] or 0) // (4 * CONTEXTS_PER_BUCKET)))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
-            for a, b in slices(sizes, 1 << 23):
+            for a, b in slices(sizes, 1 << 22):
                 yield from sort_batch(batch.slice(a, b - a))
 
     def sort_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts, doc_ids, text_ids = utf8(batch.column("text")), batch.column("doc_id").to_numpy(), batch.column("text_id").to_numpy()
-        shared = [b"".join(parts) for parts in batch.column("shared").to_pylist()]
+        shared = batch.column("shared").to_pylist()
         pieces = []
         for a, b in slices([len(t) for t in texts], 1 << 18):
             at, hashes = anchors(texts[a:b], length)
