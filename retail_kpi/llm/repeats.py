@@ -93,10 +93,15 @@ def _contexts(texts: list[bytes], at: np.ndarray, length: int) -> tuple[np.ndarr
 def repeated_windows(strings: np.ndarray, after_n: np.ndarray, before_n: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each context: how far before its anchor repeats of smaller ids start at most and at least (-1: no repeat)."""
     most, least = np.full(len(docs), -1), np.full(len(docs), -1)
-    value = strings.astype(np.uint64) + np.uint64(1)
-    ahead = np.zeros((length + 1, len(docs)), np.uint64)
+
+    def extended(hashed: np.ndarray, column: int) -> np.ndarray:
+        return (hashed ^ (hashed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + strings[:, column] + np.uint64(1)
+
+    ahead = {0: np.zeros(len(docs), np.uint64)}
     for i in range(length):
-        ahead[i + 1] = (ahead[i] ^ (ahead[i] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + value[:, i]
+        ahead[i + 1] = extended(ahead[i], i)
+        if i < GRAM:
+            del ahead[i]
     back = np.zeros(len(docs), np.uint64)
     for j in range(length - GRAM + 1):
         whole = np.flatnonzero((before_n >= j) & (after_n >= length - j))
@@ -108,12 +113,12 @@ def repeated_windows(strings: np.ndarray, after_n: np.ndarray, before_n: np.ndar
         most[repeated] = j
         least[repeated] = np.where(least[repeated] < 0, j, least[repeated])
         if j < length - GRAM:
-            back = (back ^ (back >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + value[:, length + j]
+            back = extended(back, length + j)
     return most, least
 
 
 RUNS = pa.schema([("bucket", pa.int64()), ("shared", pa.binary()), ("rest", pa.binary()),
-                  ("owners", pa.binary()), ("doc_id", pa.int64()), ("text_id", pa.int64())])
+                  ("owners", pa.binary()), ("places", pa.binary()), ("doc_id", pa.int64()), ("text_id", pa.int64())])
 SPANS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("spans", pa.binary())])
 
 
@@ -174,7 +179,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         if not pieces:
             return
         strings, after_n, before_n, hashes, docs_, texts_, at = (np.concatenate(column) for column in zip(*pieces))
-        order = np.lexsort((docs_, strings.view(f"S{size}").reshape(-1)))
+        order = np.lexsort((texts_, docs_, strings.view(f"S{size}").reshape(-1)))
         bucket = hashes[order].astype(np.int64) * n_buckets >> 32
         order = order[np.argsort(bucket, kind="stable")]
         strings, after_n, before_n, docs_, texts_, at = (x[order] for x in (strings, after_n, before_n, docs_, texts_, at))
@@ -185,19 +190,24 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         if settled.any():
             spans = _span_rows(docs_[settled], texts_[settled], at[settled], before_n[settled].astype(np.int64), after_n[settled].astype(np.int64))
             none = pa.nulls(len(spans), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans)) % n_buckets), none, none, spans.column("spans"), spans.column("doc_id"), spans.column("text_id")], schema=RUNS)
-        kept = ~settled
-        bucket = (np.sort(hashes.astype(np.int64) * n_buckets >> 32))[kept]
-        strings, owner = strings[kept], np.stack([docs_[kept], texts_[kept], at[kept], after_n[kept].astype(np.int64), before_n[kept].astype(np.int64)], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans)) % n_buckets), none, none, none, spans.column("spans"), spans.column("doc_id"), spans.column("text_id")], schema=RUNS)
+        # A context that a document has at several places is sent once, with all the places.
+        new |= np.append(True, (docs_[1:] != docs_[:-1]) | (texts_[1:] != texts_[:-1]))[:len(at)]
+        kept = np.flatnonzero(new & ~settled)
+        at_n = np.diff(np.append(np.flatnonzero(new), len(at)))[~settled[new]]
+        at, places = at[~settled], offsets(at_n)
+        bucket = np.sort(hashes.astype(np.int64) * n_buckets >> 32)[kept]
+        strings, owner = strings[kept], np.stack([docs_[kept], texts_[kept], at_n, after_n[kept].astype(np.int64), before_n[kept].astype(np.int64)], axis=1)
         edges = np.searchsorted(bucket, np.arange(n_buckets + 1))
-        rows = [(b, *front_code(strings[s:e]), owner[s:e].tobytes()) for b, s, e in zip(range(n_buckets), edges[:-1], edges[1:]) if e > s]
+        rows = [(b, *front_code(strings[s:e]), owner[s:e].tobytes(), at[places[s]:places[e]].tobytes())
+                for b, s, e in zip(range(n_buckets), edges[:-1], edges[1:]) if e > s]
         yield pa.RecordBatch.from_arrays([
             pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary()),
-            pa.array([r[3] for r in rows], pa.binary()), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
+            pa.array([r[3] for r in rows], pa.binary()), pa.array([r[4] for r in rows], pa.binary()), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
 
     def merge(table: pa.Table) -> pa.Table:
-        columns = [table.column(n).to_pylist() for n in ("shared", "rest", "owners", "doc_id", "text_id")]
-        out = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in zip(*columns) if r[0] is None], t) for i, t in ((3, pa.int64()), (4, pa.int64()), (2, pa.binary()))], schema=SPANS)]
+        columns = [table.column(n).to_pylist() for n in ("shared", "rest", "owners", "places", "doc_id", "text_id")]
+        out = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in zip(*columns) if r[0] is None], t) for i, t in ((4, pa.int64()), (5, pa.int64()), (3, pa.binary()))], schema=SPANS)]
         sorted_runs = [row for row in zip(*columns) if row[0] is not None]
         if sorted_runs:
             order, prefixes, strings = zip(*merge_runs([row[:2] for row in sorted_runs], size))
@@ -206,7 +216,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             # The merged strings of one run keep its order, so sorting by run finds their owners.
             place = np.empty(len(order), np.int64)
             place[np.argsort(np.array(order), kind="stable")] = np.arange(sum(sizes))
-            doc, text, at, after_n, before_n = owners[place].T
+            doc, text, at_n, after_n, before_n = owners[place].T
             prefixes = np.array(prefixes)
             group = np.cumsum(prefixes < GRAM)
             equal = np.cumsum(prefixes < size)
@@ -223,10 +233,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             start[rest], end[rest] = most, length - least
             hit = start >= 0
             if hit.any():
-                out.append(_span_rows(doc[hit], text[hit], at[hit], start[hit], end[hit]))
+                at = np.concatenate([np.frombuffer(row[3], np.int64) for row in sorted_runs])
+                at_n, first = at_n[hit], offsets(owners[:, 2])[:-1][place[hit]]
+                at = at[np.repeat(first - offsets(at_n)[:-1], at_n) + np.arange(at_n.sum())]
+                doc, text, start, end = (np.repeat(column[hit], at_n) for column in (doc, text, start, end))
+                out.append(_span_rows(doc, text, at, start, end))
         return pa.Table.from_batches(out)
 
-    merged = (open_docs.select("doc_id", "text_id", "text", "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, doc_id long, text_id long")
+    merged = (open_docs.select("doc_id", "text_id", "text", "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, places binary, doc_id long, text_id long")
               .groupBy("bucket").applyInArrow(merge, "doc_id long, text_id long, spans binary"))
     return (merged.withColumn("copied", F.lit(False))
             .unionByName(copied.withColumns({"spans": F.lit(None).cast("binary"), "copied": F.lit(True)}))
