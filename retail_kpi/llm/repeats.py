@@ -118,7 +118,7 @@ def repeated_windows(strings: np.ndarray, after_n: np.ndarray, before_n: np.ndar
 
 
 RUNS = pa.schema([("bucket", pa.int64()), ("shared", pa.binary()), ("rest", pa.binary()),
-                  ("owners", pa.binary()), ("places", pa.binary()), ("doc_id", pa.int64()), ("text_id", pa.int64())])
+                  ("owners", pa.binary()), ("owner", pa.binary()), ("places", pa.binary()), ("doc_id", pa.int64()), ("text_id", pa.int64())])
 SPANS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("spans", pa.binary())])
 
 
@@ -153,7 +153,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     ids = docs.select("doc_id", "text_id")
     repeated = ids.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     copied = ids.join(repeated, "text_id").where("doc_id > first_id").select("doc_id", "text_id").distinct()
-    open_docs = docs.join(found, "doc_id").join(copied, ["doc_id", "text_id"], "left_anti")
+    copied_texts = copied.groupBy("doc_id").agg(F.collect_list("text_id").alias("copied_texts"))
+    marked = found.join(copied_texts, "doc_id", "left")
+    open_docs = docs.join(marked, "doc_id").where(~F.coalesce(F.array_contains("copied_texts", F.col("text_id")), F.lit(False)))
     size = 2 * length - GRAM
     n_buckets = max(1, -(-(found.agg(F.sum(F.octet_length("shared"))).first()[0] or 0) // (4 * CONTEXTS_PER_BUCKET)))
 
@@ -190,28 +192,37 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         if settled.any():
             spans = _span_rows(docs_[settled], texts_[settled], at[settled], before_n[settled].astype(np.int64), after_n[settled].astype(np.int64))
             none = pa.nulls(len(spans), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans)) % n_buckets), none, none, none, spans.column("spans"), spans.column("doc_id"), spans.column("text_id")], schema=RUNS)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans)) % n_buckets), none, none, none, none, spans.column("spans"), spans.column("doc_id"), spans.column("text_id")], schema=RUNS)
         # A context that a document has at several places is sent once, with all the places.
         new |= np.append(True, (docs_[1:] != docs_[:-1]) | (texts_[1:] != texts_[:-1]))[:len(at)]
         kept = np.flatnonzero(new & ~settled)
         at_n = np.diff(np.append(np.flatnonzero(new), len(at)))[~settled[new]]
         at, places = at[~settled], offsets(at_n)
         bucket = np.sort(hashes.astype(np.int64) * n_buckets >> 32)[kept]
-        strings, owner = strings[kept], np.stack([docs_[kept], texts_[kept], at_n, after_n[kept].astype(np.int64), before_n[kept].astype(np.int64)], axis=1)
+        strings, keys = strings[kept], np.stack([docs_[kept], texts_[kept]], axis=1)
+        counts = np.stack([at_n, after_n[kept], before_n[kept]], axis=1).astype(np.int32)
         edges = np.searchsorted(bucket, np.arange(n_buckets + 1))
-        rows = [(b, *front_code(strings[s:e]), owner[s:e].tobytes(), at[places[s]:places[e]].tobytes())
-                for b, s, e in zip(range(n_buckets), edges[:-1], edges[1:]) if e > s]
+        rows = []
+        for b, s, e in zip(range(n_buckets), edges[:-1], edges[1:]):
+            if e > s:
+                owners, owner = np.unique(keys[s:e], axis=0, return_inverse=True)
+                owner = np.column_stack([owner.astype(np.int32), counts[s:e]])
+                rows.append((b, *front_code(strings[s:e]), owners.tobytes(), owner.T.tobytes(), at[places[s]:places[e]].astype(np.int32).tobytes()))
         yield pa.RecordBatch.from_arrays([
             pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary()),
-            pa.array([r[3] for r in rows], pa.binary()), pa.array([r[4] for r in rows], pa.binary()), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
+            *[pa.array([r[i] for r in rows], pa.binary()) for i in (3, 4, 5)], pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
 
     def merge(table: pa.Table) -> pa.Table:
-        columns = [table.column(n).to_pylist() for n in ("shared", "rest", "owners", "places", "doc_id", "text_id")]
-        out = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in zip(*columns) if r[0] is None], t) for i, t in ((4, pa.int64()), (5, pa.int64()), (3, pa.binary()))], schema=SPANS)]
+        columns = [table.column(n).to_pylist() for n in ("shared", "rest", "owners", "owner", "places", "doc_id", "text_id")]
+        out = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in zip(*columns) if r[0] is None], t) for i, t in ((5, pa.int64()), (6, pa.int64()), (4, pa.binary()))], schema=SPANS)]
         sorted_runs = [row for row in zip(*columns) if row[0] is not None]
         if sorted_runs:
             order, prefixes, strings = zip(*merge_runs([row[:2] for row in sorted_runs], size))
-            owners = np.concatenate([np.frombuffer(row[2], np.int64).reshape(-1, 5) for row in sorted_runs])
+            owners = []
+            for row in sorted_runs:
+                owner, *counts = np.frombuffer(row[3], np.int32).reshape(4, -1)
+                owners.append(np.column_stack([np.frombuffer(row[2], np.int64).reshape(-1, 2)[owner], *counts]))
+            owners = np.concatenate(owners)
             sizes = [len(row[0]) for row in sorted_runs]
             # The merged strings of one run keep its order, so sorting by run finds their owners.
             place = np.empty(len(order), np.int64)
@@ -233,14 +244,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             start[rest], end[rest] = most, length - least
             hit = start >= 0
             if hit.any():
-                at = np.concatenate([np.frombuffer(row[3], np.int64) for row in sorted_runs])
+                at = np.concatenate([np.frombuffer(row[4], np.int32) for row in sorted_runs])
                 at_n, first = at_n[hit], offsets(owners[:, 2])[:-1][place[hit]]
                 at = at[np.repeat(first - offsets(at_n)[:-1], at_n) + np.arange(at_n.sum())]
                 doc, text, start, end = (np.repeat(column[hit], at_n) for column in (doc, text, start, end))
                 out.append(_span_rows(doc, text, at, start, end))
         return pa.Table.from_batches(out)
 
-    merged = (open_docs.select("doc_id", "text_id", "text", "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, places binary, doc_id long, text_id long")
+    merged = (open_docs.select("doc_id", "text_id", "text", "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, owner binary, places binary, doc_id long, text_id long")
               .groupBy("bucket").applyInArrow(merge, "doc_id long, text_id long, spans binary"))
     return (merged.withColumn("copied", F.lit(False))
             .unionByName(copied.withColumns({"spans": F.lit(None).cast("binary"), "copied": F.lit(True)}))
@@ -271,9 +282,10 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     cross documents. A null text counts as empty. Null ids rank after all others; rows with
     equal ids, or none, do not remove each other's bytes.
     """
-    columns = [name for name in docs.columns if name != "repeats"]
-    rank, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(UNKNOWN))), F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.struct(*columns).alias("row"), rank.alias("doc_id"), text.alias("text"), F.xxhash64(text, F.octet_length(text)).alias("text_id"))
+    others = [name for name in docs.columns if name not in ("text", "repeats")]
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.select(F.struct(*others).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(UNKNOWN))).alias("doc_id"), "text",
+                        F.xxhash64(text, F.octet_length(text)).alias("text_id"))
     spans = repeated_spans(keyed.select("doc_id", "text", "text_id"), length)
 
     @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
@@ -282,5 +294,6 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         kept, n_removed, n_spans = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
 
-    return (keyed.join(spans, ["doc_id", "text_id"], "left").select("row", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans", "copied").alias("cut"))
-            .select("row.*", F.struct("n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept").alias("repeats")))
+    found = keyed.join(spans, ["doc_id", "text_id"], "left").withColumn("cut", cut("text", "spans", "copied"))
+    return found.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name != "repeats"], F.struct(
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept").alias("repeats"))
