@@ -15,6 +15,7 @@ each byte. Instead suffixes are sampled so that no repeat is missed:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -207,15 +208,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             if e > s:
                 owners, owner = np.unique(keys[s:e], axis=0, return_inverse=True)
                 owner = np.column_stack([owner.astype(np.int32), counts[s:e]])
-                rows.append((b, *front_code(strings[s:e]), owners.tobytes(), owner.T.tobytes(), at[places[s]:places[e]].astype(np.int32).tobytes()))
+                shared_, rest = front_code(strings[s:e])
+                parts = [shared_, rest, owners, owner.T.tobytes(), at[places[s]:places[e]].astype(np.int32)]
+                rows.append((b, *[zlib.compress(part, 1) for part in parts]))
         yield pa.RecordBatch.from_arrays([
-            pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1].tobytes() for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary()),
-            *[pa.array([r[i] for r in rows], pa.binary()) for i in (3, 4, 5)], pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
+            pa.array([r[0] for r in rows], pa.int64()), *[pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 6)], pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
 
     def merge(table: pa.Table) -> pa.Table:
         columns = [table.column(n).to_pylist() for n in ("shared", "rest", "owners", "owner", "places", "doc_id", "text_id")]
         out = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in zip(*columns) if r[0] is None], t) for i, t in ((5, pa.int64()), (6, pa.int64()), (4, pa.binary()))], schema=SPANS)]
-        sorted_runs = [row for row in zip(*columns) if row[0] is not None]
+        sorted_runs = [[zlib.decompress(part) for part in row[:5]] for row in zip(*columns) if row[0] is not None]
         if sorted_runs:
             order, prefixes, strings = zip(*merge_runs([row[:2] for row in sorted_runs], size))
             owners = []
