@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 import unicodedata
 
 import numpy as np
@@ -11,8 +12,7 @@ import tiktoken
 from pyspark.sql import SparkSession
 
 WORDS_CACHED = 500_000
-# A word that ends in one of these after an ASCII letter or digit is encoded as two parts.
-ENDINGS = (b".", b",")
+PUNCTUATION = string.punctuation.encode()
 PLAIN = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
 
@@ -111,9 +111,14 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) > WORDS_CACHED:
             self.known = {}
-        stems = {w[:-1] if w[-1:] in ENDINGS and len(w) > 1 and w[-2] in PLAIN else w for w in words}
+        # Signs after a last ASCII letter or digit are encoded on their own, so fewer words are new.
+        cut = {}
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if len(stem) < len(word) and stem and stem[-1] in PLAIN:
+                cut[word] = stem, word[len(stem):]
         plain, texts, other = [], [], []
-        for word in (stems | set(ENDINGS)) - self.known.keys():
+        for word in (words - cut.keys()).union(*cut.values()) - self.known.keys():
             text = word.decode()
             lowered = letters_only(text)
             if lowered is None:
@@ -128,8 +133,8 @@ class WordEncoder:
             encoded = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
             ends = np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(1, len(part) + 1))
             self._remember(part, np.array(encoded.ids, "<u4"), ends)
-        for word in words - self.known.keys():
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
+        for word, (stem, signs) in cut.items():
+            self.known[word] = self.known[stem] + self.known[signs]
 
     def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
         data, ends = ids.tobytes(), (ends * 4).tolist()
