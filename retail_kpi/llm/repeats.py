@@ -31,7 +31,7 @@ from retail_kpi.session import work_folder
 
 GRAM = 20
 UNKNOWN = np.iinfo(np.int64).max  # stands for a null id, which ranks after all others
-CONTEXTS_PER_BUCKET = 100_000
+CONTEXTS_PER_BUCKET = 50_000
 BYTE_HASHES = np.random.default_rng(11).integers(0, 2 ** 32, 256, np.uint32)
 
 
@@ -85,7 +85,9 @@ def _contexts(texts: list[bytes], at: np.ndarray, length: int) -> tuple[np.ndarr
     before_n = np.minimum(at - bounds[of], before)
     data = np.frombuffer(b"\0" * before + b"".join(texts) + b"\0" * length, np.uint8)
     steps = np.concatenate([np.arange(length), -1 - np.arange(before)])
-    strings = data[at[:, None] + before + steps]
+    strings = np.empty((len(at), len(steps)), np.uint8)
+    for column, step in enumerate(steps.tolist()):
+        strings[:, column] = data[at + before + step]
     strings[:, :length][np.arange(length) >= after_n[:, None]] = 0
     strings[:, length:][np.arange(before) >= before_n[:, None]] = 0
     return strings, after_n.astype(np.uint8), before_n.astype(np.uint8)
@@ -133,11 +135,11 @@ def _span_rows(docs, texts, at, start, end) -> pa.RecordBatch:
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """The bytes that repeat a document with a smaller id, as ``doc_id``, ``text_id``, ``spans`` and ``copied``.
+    """The bytes that repeat a document with a smaller id, as ``doc_id`` and ``found``, a list of structs.
 
-    ``docs`` has ``doc_id`` (no nulls), ``text`` and ``text_id``, a hash of the text. ``spans`` is a list of binaries
-    that hold pairs of 64-bit integers: first byte, and the byte after the last. ``copied``
-    says that the whole text is the copy of one with a smaller id.
+    ``docs`` has ``doc_id`` (no nulls), ``text`` and ``text_id``, a hash of the text. The structs have the
+    ``text_id`` that they are about; ``spans``, a binary of pairs of 64-bit integers: first byte, and the byte
+    after the last; and ``copied``: the whole text is the copy of one with a smaller id.
     """
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -253,11 +255,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 out.append(_span_rows(doc, text, at, start, end))
         return pa.Table.from_batches(out)
 
-    merged = (open_docs.select("doc_id", "text_id", "text", "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, owner binary, places binary, doc_id long, text_id long")
+    merged = (open_docs.select(*docs.columns, "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, owner binary, places binary, doc_id long, text_id long")
               .groupBy("bucket").applyInArrow(merge, "doc_id long, text_id long, spans binary"))
     return (merged.withColumn("copied", F.lit(False))
             .unionByName(copied.withColumns({"spans": F.lit(None).cast("binary"), "copied": F.lit(True)}))
-            .groupBy("doc_id", "text_id").agg(F.collect_list("spans").alias("spans"), F.max("copied").alias("copied")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("text_id", "spans", "copied")).alias("found")))
 
 
 def _cut(text: bytes, spans: list[bytes], copied: bool, length: int) -> tuple[bytes, int, int]:
@@ -288,14 +290,18 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.struct(*others).alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(UNKNOWN))).alias("doc_id"), "text",
                         F.xxhash64(text, F.octet_length(text)).alias("text_id"))
-    spans = repeated_spans(keyed.select("doc_id", "text", "text_id"), length)
+    # Both joins with the texts take the same columns by the same key, so Spark shuffles them once.
+    spans = repeated_spans(keyed, length)
 
     @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
-    def cut(text: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
-        rows = [(t, 0, 0) if s is None else _cut(t, s, c, length) for t, s, c in zip(utf8(text), spans.to_pylist(), copied.to_pylist())]
+    def cut(text: pa.Array, text_id: pa.Array, found: pa.Array) -> pa.Array:
+        rows = []
+        for one, own_id, parts in zip(utf8(text), text_id.to_pylist(), found.to_pylist()):
+            parts = [part for part in parts or () if part["text_id"] == own_id]
+            rows.append(_cut(one, [p["spans"] for p in parts if p["spans"]], any(p["copied"] for p in parts), length) if parts else (one, 0, 0))
         kept, n_removed, n_spans = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
 
-    found = keyed.join(spans, ["doc_id", "text_id"], "left").withColumn("cut", cut("text", "spans", "copied"))
+    found = keyed.join(spans, "doc_id", "left").withColumn("cut", cut("text", "text_id", "found"))
     return found.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name != "repeats"], F.struct(
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept").alias("repeats"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PER_BUCKET = 1_500_000
+PER_BUCKET = 1_000_000
 SETTLED = 0xFFFFFFFF
 
 
