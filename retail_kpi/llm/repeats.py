@@ -120,18 +120,26 @@ def repeated_windows(strings: np.ndarray, after_n: np.ndarray, before_n: np.ndar
     return most, least
 
 
-RUNS = pa.schema([("bucket", pa.int64()), ("shared", pa.binary()), ("rest", pa.binary()),
-                  ("owners", pa.binary()), ("owner", pa.binary()), ("places", pa.binary()), ("doc_id", pa.int64()), ("text_id", pa.int64())])
-SPANS = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("spans", pa.binary())])
+RUN_PARTS = ["shared", "rest", "owners", "owner", "places"]
+RUNS = pa.schema([("bucket", pa.int64()), *[(name, pa.binary()) for name in RUN_PARTS], ("spans", pa.binary())])
 
 
-def _span_rows(docs, texts, at, start, end) -> pa.RecordBatch:
-    """Spans of bytes, from ``start`` before to ``end`` after each anchor, gathered by document."""
-    order = np.lexsort((at, texts, docs))
-    docs, texts = docs[order], texts[order]
-    spans = np.stack([at - start, at + end], axis=1)[order].astype(np.int64)
-    new = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (texts[1:] != texts[:-1]))[:len(docs)])
-    return pa.RecordBatch.from_arrays([pa.array(docs[new]), pa.array(texts[new]), binary_slices(spans.reshape(-1), np.append(new, len(docs)) * 2)], schema=SPANS)
+def _spans_by_block(docs, texts, at, before, after, n_blocks: int) -> tuple[np.ndarray, pa.Array]:
+    """Spans from ``before`` to ``after`` each anchor, as document, text, start and end, gathered by blocks of documents."""
+    block = docs % n_blocks
+    order = np.argsort(block, kind="stable")
+    quads = np.stack([docs, texts, at - before, at + after.astype(np.int64)], axis=1)[order]
+    blocks, first = np.unique(block[order], return_index=True)
+    return blocks, binary_slices(quads.reshape(-1), np.append(first, len(docs)) * 4)
+
+
+def _gather_spans(table: pa.Table) -> pa.Table:
+    """The spans of each document of a block."""
+    quads = np.frombuffer(b"".join(table.column("spans").to_pylist()), np.int64).reshape(-1, 4)
+    quads = quads[np.lexsort((quads[:, 2], quads[:, 1], quads[:, 0]))]
+    new = np.flatnonzero(np.append(True, np.any(quads[1:, :2] != quads[:-1, :2], axis=1)))
+    return pa.table({"doc_id": quads[new, 0], "text_id": quads[new, 1],
+                     "spans": binary_slices(np.ascontiguousarray(quads[:, 2:]).reshape(-1), np.append(new, len(quads)) * 2)})
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -193,9 +201,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         first = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
         settled = docs_ > docs_[first]
         if settled.any():
-            spans = _span_rows(docs_[settled], texts_[settled], at[settled], before_n[settled].astype(np.int64), after_n[settled].astype(np.int64))
-            none = pa.nulls(len(spans), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(spans)) % n_buckets), none, none, none, none, spans.column("spans"), spans.column("doc_id"), spans.column("text_id")], schema=RUNS)
+            blocks, spans = _spans_by_block(docs_[settled], texts_[settled], at[settled], before_n[settled], after_n[settled], n_buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(blocks), *[pa.nulls(len(blocks), pa.binary())] * 5, spans], schema=RUNS)
         # A context that a document has at several places is sent once, with all the places.
         new |= np.append(True, (docs_[1:] != docs_[:-1]) | (texts_[1:] != texts_[:-1]))[:len(at)]
         kept = np.flatnonzero(new & ~settled)
@@ -214,12 +221,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 parts = [shared_, rest, owners, owner.T.tobytes(), at[places[s]:places[e]].astype(np.int32)]
                 rows.append((b, *[zlib.compress(part, 1) for part in parts]))
         yield pa.RecordBatch.from_arrays([
-            pa.array([r[0] for r in rows], pa.int64()), *[pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 6)], pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema=RUNS)
+            pa.array([r[0] for r in rows], pa.int64()), *[pa.array([r[i] for r in rows], pa.binary()) for i in range(1, 6)],
+            pa.nulls(len(rows), pa.binary())], schema=RUNS)
 
     def merge(table: pa.Table) -> pa.Table:
-        columns = [table.column(n).to_pylist() for n in ("shared", "rest", "owners", "owner", "places", "doc_id", "text_id")]
-        out = [pa.RecordBatch.from_arrays([pa.array([r[i] for r in zip(*columns) if r[0] is None], t) for i, t in ((5, pa.int64()), (6, pa.int64()), (4, pa.binary()))], schema=SPANS)]
-        sorted_runs = [[zlib.decompress(part) for part in row[:5]] for row in zip(*columns) if row[0] is not None]
+        columns = [table.column(name).to_pylist() for name in RUN_PARTS]
+        sorted_runs = [[zlib.decompress(part) for part in row] for row in zip(*columns) if row[0] is not None]
+        settled_spans = table.column("spans").drop_null()
+        blocks, spans = [np.full(len(settled_spans), table.column("bucket")[0].as_py())], settled_spans.to_pylist()
         if sorted_runs:
             order, prefixes, strings = zip(*merge_runs([row[:2] for row in sorted_runs], size))
             owners = []
@@ -252,11 +261,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 at_n, first = at_n[hit], offsets(owners[:, 2])[:-1][place[hit]]
                 at = at[np.repeat(first - offsets(at_n)[:-1], at_n) + np.arange(at_n.sum())]
                 doc, text, start, end = (np.repeat(column[hit], at_n) for column in (doc, text, start, end))
-                out.append(_span_rows(doc, text, at, start, end))
-        return pa.Table.from_batches(out)
-
-    merged = (open_docs.select(*docs.columns, "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, owner binary, places binary, doc_id long, text_id long")
-              .groupBy("bucket").applyInArrow(merge, "doc_id long, text_id long, spans binary"))
+                found_blocks, found_spans = _spans_by_block(doc, text, at, start, end, n_buckets)
+                blocks.append(found_blocks)
+                spans += found_spans.to_pylist()
+        return pa.table({"block": np.concatenate(blocks), "spans": pa.array(spans, pa.binary())})
+
+    merged = (open_docs.select(*docs.columns, "shared").mapInArrow(runs, "bucket long, shared binary, rest binary, owners binary, owner binary, places binary, spans binary")
+              .groupBy("bucket").applyInArrow(merge, "block long, spans binary")
+              .groupBy("block").applyInArrow(_gather_spans, "doc_id long, text_id long, spans binary"))
     return (merged.withColumn("copied", F.lit(False))
             .unionByName(copied.withColumns({"spans": F.lit(None).cast("binary"), "copied": F.lit(True)}))
             .groupBy("doc_id").agg(F.collect_list(F.struct("text_id", "spans", "copied")).alias("found")))
