@@ -8,12 +8,13 @@ and category filters. A rerun writes the same rows, so a load stopped part
 way is repaired by running it again.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_kpi.operators import cleaning
 from retail_kpi.operators.dimensions import VIEW_SQL
-from retail_kpi.schema import DERIVED_COLUMNS, LINE_COLUMNS, MEASURE_COLUMNS
+from retail_kpi.schema import DERIVED_COLUMNS, LINE_COLUMNS, MEASURE_COLUMNS, ORDER_LINE_SCHEMA
 from retail_kpi.sources.tables import nan_to_null
 from retail_kpi.sources import feed
 
@@ -44,7 +45,12 @@ def write_fact_from_lines(raw: DataFrame, path: str, copy_key=cleaning.COPY_KEY)
 
 def read_fact(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """The stored fact table with its columns in table order (the layout column moves back in place)."""
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        df = cleaning.build_fact(spark.createDataFrame([], ORDER_LINE_SCHEMA))  # a table without rows has no files
     if columns is None:
         others = [c for c in df.columns if c not in LINE_COLUMNS + DERIVED_COLUMNS]
         columns = LINE_COLUMNS + others + DERIVED_COLUMNS

@@ -6,6 +6,8 @@ the columns that failed. Columns bind by name in any order; extra columns
 follow the 16 known ones unchanged.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,11 +92,22 @@ def quarantine(text: DataFrame) -> DataFrame:
     return rows.filter(F.size(FAILED) > 0).withColumn("failed_column", F.col(FAILED)[0])
 
 
-def read_text_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read delimited text with a header, every column as text, quotes doubled inside quoted fields."""
-    return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("nullValue", None).option("emptyValue", "")
-            .csv(path))
+def read_text_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
+    """Read delimited text with a header, every column as text, quotes doubled inside quoted fields.
+
+    Spark takes the header of one file for all files of a folder. So files are read in groups
+    with equal headers, and the groups are united by column name; a column that a file
+    lacks is null. With ``multi_line`` off, fields hold no line breaks and a large file is
+    split over several tasks.
+    """
+    reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+              .option("multiLine", multi_line).option("nullValue", None).option("emptyValue", ""))
+    groups: dict[tuple, list] = {}
+    for file in sorted(reader.csv(path).inputFiles()):
+        groups.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if len(groups) < 2:
+        return reader.csv(path)
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), [reader.csv(files) for files in groups.values()])
 
 
 def read_sales_csv(spark: SparkSession, path: str, sep: str = ",", strict: bool = False) -> DataFrame:

@@ -7,6 +7,8 @@ atomically with its progress, so rows are neither lost nor repeated;
 makes them idempotent.
 """
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -127,8 +129,14 @@ def hourly_intake(lines: DataFrame, path: str, checkpoint: str, trigger=None) ->
 
 
 def current_lines_merge(lines: DataFrame, table: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Merge each micro-batch into the stored current-lines table, once per batch id."""
+    """Merge each micro-batch into the stored current-lines table, once per stream and batch id.
+
+    Batch ids start anew with every checkpoint, so the id that Spark keeps in the
+    checkpoint tells the batches of several streams into one table apart.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current_lines.merge_into(batch.sparkSession, table, batch, source_id=f"batch-{batch_id}")
+        spark = batch.sparkSession
+        stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        current_lines.merge_into(spark, table, batch, source_id=f"{stream}-{batch_id}")
 
     return _start(lines, checkpoint, trigger, foreachBatch=merge)
