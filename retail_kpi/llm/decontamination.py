@@ -1,6 +1,6 @@
 """Finds and removes benchmark passages in training documents.
 
-Every shard of documents gets an FM-index over its words. The windows of all
+Every shard of documents, about 8 MB of text, gets an FM-index over its words. The windows of all
 benchmark items are searched backwards in it, located, and merged into spans.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_kpi.llm.fm_index import FMIndex
-from retail_kpi.llm.texts import offsets, slices, utf8
+from retail_kpi.llm.texts import by_slices, offsets, slices, utf8
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters, in lower case.
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -122,11 +122,11 @@ def _search(phrases: Broadcast, merge: bool):
 
     @F.arrow_udf(FOUND_KIND)
     def search(column: pa.Array) -> pa.Array:
-        return pa.array(phrases.value.find(utf8(column)), FOUND)
+        return pa.array(by_slices(phrases.value.find, utf8(column)), FOUND)
 
     @F.arrow_udf(FOUND_KIND)
     def search_more(column: pa.Array, before: pa.Array) -> pa.Array:
-        found = phrases.value.find(utf8(column))
+        found = by_slices(phrases.value.find, utf8(column))
         for now, old in zip(found, before.to_pylist()):
             now["spans"] = merge_spans(now["spans"] + old["spans"])
             now["items"] = sorted({*now["items"], *old["items"]})

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_kpi.llm.texts import offsets, slices
+from retail_kpi.llm.texts import by_slices, offsets, slices
 
 UNDETERMINED = "und"
 SLOTS = 1 << 16
@@ -186,7 +186,7 @@ def detect(text: Column, model: LanguageModel, penalty: float = 12.0) -> Column:
     @F.arrow_udf(kind)
     def label(column: pa.Array) -> pa.Array:
         spans = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("lang", pa.string())]))
-        return pa.array(label_texts(column.to_pylist(), model, penalty),
+        return pa.array(by_slices(lambda texts: label_texts(texts, model, penalty), column.to_pylist()),
                         pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", spans)]))
 
     return label(text)

@@ -112,5 +112,6 @@ def packed_matrix(docs: DataFrame, tokenizer: str | None = None, size: int = 204
                                 [parts[i][0] for i in row], [parts[i][1] for i in row], int(ends[-1])))
                     row_id += 1
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], field.type) for i, field in enumerate(SCHEMA)], schema=SCHEMA)
+        encoder.known = {}  # an idle worker keeps no words
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, KIND)

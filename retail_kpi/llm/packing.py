@@ -130,6 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 20
                 for doc_id, encoded in zip(ids[a:b], encoder.encode(texts[a:b])):
                     packer.add(doc_id, 0, encoded + end, len(encoded) // 4 + 1)
                 yield packer.take()
+        encoder.known = {}  # an idle worker keeps no words
         yield packer.take(packer.close(last=False))
 
     def store(pieces: DataFrame) -> DataFrame:

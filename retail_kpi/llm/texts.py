@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,11 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
+def by_slices(function: Callable[[list], list], texts: list, limit: int = 1 << 23) -> list:
+    """Apply a function to slices of about ``limit`` bytes, so that its arrays stay small."""
+    return [row for a, b in slices([len(text or "") for text in texts], limit) for row in function(texts[a:b])]
+
+
 def slices(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a run of texts into slices of about ``limit`` bytes, each of one text at least."""
     start, total = 0, 0
