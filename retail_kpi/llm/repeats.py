@@ -173,7 +173,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
-            for a, b in slices(sizes, 1 << 22):
+            for a, b in slices(sizes, 1 << 21):
                 yield from sort_batch(batch.slice(a, b - a))
 
     def sort_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
