@@ -186,7 +186,7 @@ def detect(text: Column, model: LanguageModel, penalty: float = 12.0) -> Column:
     @F.arrow_udf(kind)
     def label(column: pa.Array) -> pa.Array:
         spans = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("lang", pa.string())]))
-        return pa.array(by_slices(lambda texts: label_texts(texts, model, penalty), column.to_pylist()),
+        return pa.array(by_slices(lambda texts: label_texts(texts, model, penalty), column.to_pylist(), 1 << 22),
                         pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", spans)]))
 
     return label(text)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_kpi.llm.texts import slices, utf8
+from retail_kpi.llm.texts import release_memory, slices, utf8
 from retail_kpi.llm.tokens import WordEncoder, share_tokenizer
 from retail_kpi.session import work_folder
 
@@ -132,6 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 20
                 yield packer.take()
         encoder.known = {}  # an idle worker keeps no words
         yield packer.take(packer.close(last=False))
+        release_memory()
 
     def store(pieces: DataFrame) -> DataFrame:
         folder = work_folder(spark, "packed")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from retail_kpi.llm.merging import front_code, merge_runs
 from retail_kpi.llm.shared import binary_slices, shared_values
-from retail_kpi.llm.texts import offsets, slices, utf8
+from retail_kpi.llm.texts import offsets, release_memory, slices, utf8
 from retail_kpi.session import work_folder
 
 GRAM = 20
@@ -156,6 +156,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 at, hashes = anchors(texts[a:b], length)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], binary_slices(
                     hashes, np.searchsorted(at, offsets([len(t) for t in texts[a:b]])))], ["doc_id", "values"])
+            release_memory()
 
     gram_sets = docs.select("doc_id", "text").mapInArrow(grams, "doc_id long, values binary")
     folder = work_folder(docs.sparkSession, "shared-grams")
@@ -175,6 +176,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
             for a, b in slices(sizes, 1 << 21):
                 yield from sort_batch(batch.slice(a, b - a))
+            release_memory()
 
     def sort_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts, doc_ids, text_ids = utf8(batch.column("text")), batch.column("doc_id").to_numpy(), batch.column("text_id").to_numpy()
@@ -225,6 +227,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             pa.nulls(len(rows), pa.binary())], schema=RUNS)
 
     def merge(table: pa.Table) -> pa.Table:
+        release_memory()  # of the group before
         columns = [table.column(name).to_pylist() for name in RUN_PARTS]
         sorted_runs = [[zlib.decompress(part) for part in row] for row in zip(*columns) if row[0] is not None]
         settled_spans = table.column("spans").drop_null()
@@ -305,8 +308,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # Both joins with the texts take the same columns by the same key, so Spark shuffles them once.
     spans = repeated_spans(keyed, length)
 
-    @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
-    def cut(text: pa.Array, text_id: pa.Array, found: pa.Array) -> pa.Array:
+    def cut_slice(text: pa.Array, text_id: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
         for one, own_id, parts in zip(utf8(text), text_id.to_pylist(), found.to_pylist()):
             parts = [part for part in parts or () if part["text_id"] == own_id]
@@ -314,6 +316,13 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         kept, n_removed, n_spans = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
 
+    @F.arrow_udf("struct<n_removed: long, n_spans: long, kept: binary>")
+    def cut(text: pa.Array, text_id: pa.Array, found: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.binary_length(text), 0).to_numpy()
+        parts = [cut_slice(*[column[a:b] for column in (text, text_id, found)]) for a, b in slices(sizes, 1 << 22)]
+        release_memory()
+        return pa.concat_arrays(parts) if parts else cut_slice(text, text_id, found)
+
     found = keyed.join(spans, "doc_id", "left").withColumn("cut", cut("text", "text_id", "found"))
     return found.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns if name != "repeats"], F.struct(
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "cut.n_removed", "cut.n_spans", "cut.kept").alias("repeats"))

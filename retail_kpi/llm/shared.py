@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_kpi.llm.texts import release_memory
+
 PER_BUCKET = 1_000_000
 SETTLED = 0xFFFFFFFF
 
@@ -53,8 +55,10 @@ def shared_values(frame: DataFrame) -> DataFrame:
             parts += [(i % n_buckets, np.int64(i).tobytes(), v, None) for i, v in zip(settled_ids.tolist(), settled.to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in parts], t) for i, t in enumerate([pa.int64(), *[pa.binary()] * 3])],
                                              ["bucket", "doc_ids", "values", "owners"])
+            release_memory()
 
     def match(table: pa.Table) -> pa.Table:
+        release_memory()  # of the group before
         values, owners = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         settled = []
         for ids, part, whose in zip(*[table.column(n).to_pylist() for n in ("doc_ids", "values", "owners")]):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,9 +16,23 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
+def release_memory() -> None:
+    """Hand memory that is no longer in use back to the system.
+
+    Python workers live on from task to task. Without this, each keeps the most that any of its tasks
+    ever took, even while it is idle.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def by_slices(function: Callable[[list], list], texts: list, limit: int = 1 << 23) -> list:
     """Apply a function to slices of about ``limit`` bytes, so that its arrays stay small."""
-    return [row for a, b in slices([len(text or "") for text in texts], limit) for row in function(texts[a:b])]
+    rows = [row for a, b in slices([len(text or "") for text in texts], limit) for row in function(texts[a:b])]
+    release_memory()
+    return rows
 
 
 def slices(lengths: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
