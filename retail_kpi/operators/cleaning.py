@@ -56,7 +56,7 @@ def filter_valid_sales(df: DataFrame) -> DataFrame:
 
 def fill_missing_measures(df: DataFrame) -> DataFrame:
     """Missing ``discount`` and ``profit`` become 0.0."""
-    return df.fillna(0.0, subset=["discount", "profit"])
+    return df.fillna(0.0, subset=[c for c in ("discount", "profit") if c in df.columns])
 
 
 def derived_columns() -> dict:
@@ -96,22 +96,31 @@ def add_loss_flag(df: DataFrame) -> DataFrame:
 
 
 def add_derived_columns(df: DataFrame) -> DataFrame:
-    """Append the derived columns after the existing ones."""
-    exprs = derived_columns()
-    return df.select("*", *[exprs[c].alias(c) for c in DERIVED_COLUMNS])
+    """Append the derived columns, after the existing ones, whose inputs ``df`` has."""
+    exprs, present = derived_columns(), set(df.columns)
+    inputs = {"fulfillment_days": {"ship_date", "order_date"}, "profit_margin": {"profit", "sales"}, "is_loss": {"profit"}}
+    return df.select("*", *[exprs[c].alias(c) for c in DERIVED_COLUMNS if inputs.get(c, {"order_date"}) <= present])
 
 
-def build_fact(raw: DataFrame, copy_key=COPY_KEY, where: Column | None = None) -> DataFrame:
+def build_fact(raw: DataFrame, copy_key=COPY_KEY, where: Column | None = None, columns: list | None = None) -> DataFrame:
     """Raw order lines → fact rows: the input columns unchanged, then the 8 derived ones.
 
     NaN in a measure counts as missing. Text passes byte for byte. ``where``
     optionally keeps only lines meeting a condition on their stored values;
     copies share those values, so it runs before the dedupe and shrinks its
     shuffle (Catalyst cannot move it there by itself).
+
+    ``columns`` names the stored columns that the caller reads; the result has the copy key, these, and what
+    derives from them. Copies are then dropped by comparing exactly these columns, which
+    Spark does by hashing. Keeping the first value of a text column for each key would
+    sort the lines before and after the shuffle.
     """
     lines = raw if where is None else raw.filter(where)
     valid = nan_to_null(filter_valid_sales(lines), MEASURE_COLUMNS)
-    distinct = drop_exact_duplicates(valid, copy_key)
+    if columns is None:
+        distinct = drop_exact_duplicates(valid, copy_key)
+    else:
+        distinct = valid.select(*dict.fromkeys([*(copy_key or raw.columns), *columns])).distinct()
     return add_derived_columns(fill_missing_measures(distinct))
 
 

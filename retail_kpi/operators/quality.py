@@ -229,8 +229,7 @@ def returns_by_month(raw: DataFrame) -> DataFrame:
     revenue is gross of returns; this report shows what was given back.
     Copies count once; NaN counts as missing.
     """
-    lines = drop_copies(raw)
-    returned = lines.filter((F.col("quantity") < 0) | (F.col("sales") < 0))
+    returned = drop_copies(raw.filter((F.col("quantity") < 0) | (F.col("sales") < 0)))
     return (returned.groupBy(dates.year_month(F.col("order_date")).alias("order_ym"))
             .agg(F.count(F.lit(1)).cast("long").alias("return_lines"),
                  F.coalesce(F.sum(F.abs("quantity")), F.lit(0)).cast("long").alias("units_returned"),

@@ -12,9 +12,12 @@ from retail_kpi.operators import approx, breakdowns, cleaning, customers, dimens
 from retail_kpi.sources import tables
 
 
-def fact_from_tables(spark: SparkSession, folder: str, where=None) -> DataFrame:
-    """The fact rows of the order-line feed in ``folder`` (not stored), optionally only those meeting ``where``."""
-    return cleaning.build_fact(tables.raw_order_lines(spark, folder), where=where)
+def fact_from_tables(spark: SparkSession, folder: str, columns=None, where=None) -> DataFrame:
+    """The fact rows of the order-line feed in ``folder`` (not stored), optionally only those meeting ``where``.
+
+    Reports that aggregate name the ``columns`` they read, which makes dropping copies cheaper.
+    """
+    return cleaning.build_fact(tables.raw_order_lines(spark, folder), where=where, columns=columns)
 
 
 def build_fact_sales(spark, folder):
@@ -34,7 +37,7 @@ def quarantine_invalid_lines(spark, folder):
 
 def kpi_summary(spark, folder):
     """Headline revenue, profit, margin, orders, order value and customers."""
-    return kpis.kpi_summary(fact_from_tables(spark, folder))
+    return kpis.kpi_summary(fact_from_tables(spark, folder, ["order_id", "customer_name", "sales", "profit"]))
 
 
 def monthly_trend(spark, folder):
@@ -44,22 +47,22 @@ def monthly_trend(spark, folder):
 
 def revenue_by_region(spark, folder):
     """Revenue, profit and margin per region."""
-    return kpis.revenue_by_region(fact_from_tables(spark, folder))
+    return kpis.revenue_by_region(fact_from_tables(spark, folder, ["region", "sales", "profit"]))
 
 
 def revenue_by_category(spark, folder):
     """Revenue, profit and units per category and sub-category."""
-    return kpis.revenue_by_category(fact_from_tables(spark, folder))
+    return kpis.revenue_by_category(fact_from_tables(spark, folder, ["category", "sub_category", "quantity", "sales", "profit"]))
 
 
 def top_customers(spark, folder):
     """Ten best (customer, segment) pairs by revenue."""
-    return kpis.top_customers(fact_from_tables(spark, folder))
+    return kpis.top_customers(fact_from_tables(spark, folder, ["order_id", "customer_name", "segment", "sales", "profit"]))
 
 
 def segment_mix(spark, folder):
     """Revenue share per segment."""
-    return kpis.segment_mix(fact_from_tables(spark, folder))
+    return kpis.segment_mix(fact_from_tables(spark, folder, ["segment", "sales"]))
 
 
 def discount_impact(spark, folder):
@@ -69,7 +72,7 @@ def discount_impact(spark, folder):
 
 def fulfillment_by_ship_mode(spark, folder):
     """Average days to ship per ship mode."""
-    return kpis.fulfillment_by_ship_mode(fact_from_tables(spark, folder))
+    return kpis.fulfillment_by_ship_mode(fact_from_tables(spark, folder, ["order_date", "ship_date", "ship_mode"]))
 
 
 def loss_making_items(spark, folder):
@@ -79,32 +82,32 @@ def loss_making_items(spark, folder):
 
 def bi_measures(spark, folder):
     """Revenue, profit and margin fraction by order year and region."""
-    return kpis.bi_measures(fact_from_tables(spark, folder), by=["order_year", "region"])
+    return kpis.bi_measures(fact_from_tables(spark, folder, ["order_date", "region", "sales", "profit"]), by=["order_year", "region"])
 
 
 def reporting_period(spark, folder):
     """First and last month, months with sales and orders."""
-    return kpis.reporting_period(fact_from_tables(spark, folder))
+    return kpis.reporting_period(fact_from_tables(spark, folder, ["order_id", "order_date"]))
 
 
 def top_sub_categories(spark, folder):
     """The eight best sub-categories of the category breakdown."""
-    return kpis.top_sub_categories(fact_from_tables(spark, folder))
+    return kpis.top_sub_categories(fact_from_tables(spark, folder, ["category", "sub_category", "quantity", "sales", "profit"]))
 
 
 def region_vs_leader(spark, folder):
     """Each region's revenue as a percent of the leading region's."""
-    return kpis.region_vs_leader(fact_from_tables(spark, folder))
+    return kpis.region_vs_leader(fact_from_tables(spark, folder, ["region", "sales", "profit"]))
 
 
 def monthly_trend_by_region(spark, folder):
     """Revenue, profit and margin per month and region."""
-    return breakdowns.monthly_trend_by_region(fact_from_tables(spark, folder))
+    return breakdowns.monthly_trend_by_region(fact_from_tables(spark, folder, ["order_date", "region", "sales", "profit"]))
 
 
 def monthly_trend_by_category(spark, folder):
     """Revenue, profit and units per month and category."""
-    return breakdowns.monthly_trend_by_category(fact_from_tables(spark, folder))
+    return breakdowns.monthly_trend_by_category(fact_from_tables(spark, folder, ["order_date", "category", "quantity", "sales", "profit"]))
 
 
 def yoy_monthly_growth(spark, folder):
@@ -119,7 +122,7 @@ def cumulative_revenue_by_year(spark, folder):
 
 def quarterly_summary(spark, folder):
     """Revenue, profit, margin, orders and lines per year and quarter."""
-    return breakdowns.quarterly_summary(fact_from_tables(spark, folder))
+    return breakdowns.quarterly_summary(fact_from_tables(spark, folder, ["order_id", "order_date", "sales", "profit"]))
 
 
 def discount_band_monthly_trend(spark, folder):
@@ -129,42 +132,42 @@ def discount_band_monthly_trend(spark, folder):
 
 def discount_impact_by_category(spark, folder):
     """Discount band effect on margin within each category."""
-    return breakdowns.discount_impact_by_category(fact_from_tables(spark, folder))
+    return breakdowns.discount_impact_by_category(fact_from_tables(spark, folder, ["category", "discount", "sales", "profit"]))
 
 
 def fulfillment_by_region_ship_mode(spark, folder):
     """Average and worst days to ship per region and ship mode."""
-    return breakdowns.fulfillment_by_region_ship_mode(fact_from_tables(spark, folder))
+    return breakdowns.fulfillment_by_region_ship_mode(fact_from_tables(spark, folder, ["order_date", "ship_date", "ship_mode", "region"]))
 
 
 def late_shipments(spark, folder):
     """Lines shipped later than their mode promises, per ship mode."""
-    return breakdowns.late_shipments(fact_from_tables(spark, folder), tables.ship_modes(spark, folder))
+    return breakdowns.late_shipments(fact_from_tables(spark, folder, ["order_date", "ship_date", "ship_mode"]), tables.ship_modes(spark, folder))
 
 
 def segment_mix_by_year(spark, folder):
     """Segment revenue and share within each year."""
-    return breakdowns.segment_mix_by_year(fact_from_tables(spark, folder))
+    return breakdowns.segment_mix_by_year(fact_from_tables(spark, folder, ["order_date", "segment", "sales"]))
 
 
 def city_rank_within_region(spark, folder):
     """Cities ranked by revenue inside each region."""
-    return breakdowns.city_rank_within_region(fact_from_tables(spark, folder))
+    return breakdowns.city_rank_within_region(fact_from_tables(spark, folder, ["region", "city", "sales", "profit"]))
 
 
 def sub_category_margin_rank(spark, folder):
     """Sub-categories ranked by profit margin."""
-    return breakdowns.sub_category_margin_rank(fact_from_tables(spark, folder))
+    return breakdowns.sub_category_margin_rank(fact_from_tables(spark, folder, ["category", "sub_category", "sales", "profit"]))
 
 
 def loss_share_by_sub_category(spark, folder):
     """Share of loss-making lines and amount lost per sub-category."""
-    return breakdowns.loss_share_by_sub_category(fact_from_tables(spark, folder))
+    return breakdowns.loss_share_by_sub_category(fact_from_tables(spark, folder, ["sub_category", "profit"]))
 
 
 def weekday_revenue(spark, folder):
     """Revenue, orders and lines per weekday."""
-    return breakdowns.weekday_revenue(fact_from_tables(spark, folder))
+    return breakdowns.weekday_revenue(fact_from_tables(spark, folder, ["order_id", "order_date", "sales"]))
 
 
 def kpi_rollup_year_quarter_month(spark, folder):
@@ -174,67 +177,67 @@ def kpi_rollup_year_quarter_month(spark, folder):
 
 def aov_by_month(spark, folder):
     """Orders, revenue and average order value per month."""
-    return breakdowns.aov_by_month(fact_from_tables(spark, folder))
+    return breakdowns.aov_by_month(fact_from_tables(spark, folder, ["order_id", "order_date", "sales"]))
 
 
 def category_region_cube(spark, folder):
     """Revenue and profit for every category and region with subtotals."""
-    return breakdowns.category_region_cube(fact_from_tables(spark, folder))
+    return breakdowns.category_region_cube(fact_from_tables(spark, folder, ["region", "category", "sales", "profit"]))
 
 
 def customer_lifetime_summary(spark, folder):
     """First and last order, orders, lines, revenue and profit per customer."""
-    return customers.customer_lifetime_summary(fact_from_tables(spark, folder))
+    return customers.customer_lifetime_summary(fact_from_tables(spark, folder, ["order_id", "order_date", "customer_name", "sales", "profit"]))
 
 
 def rfm_quintiles(spark, folder):
     """Recency, frequency and monetary scores 1..5 per customer."""
-    return customers.rfm_quintiles(fact_from_tables(spark, folder))
+    return customers.rfm_quintiles(fact_from_tables(spark, folder, ["order_id", "order_date", "customer_name", "sales"]))
 
 
 def cohort_retention(spark, folder):
     """Customers of each first-order-month cohort active in later months."""
-    return customers.cohort_retention(fact_from_tables(spark, folder))
+    return customers.cohort_retention(fact_from_tables(spark, folder, ["order_date", "customer_name"]))
 
 
 def repeat_customer_rate_by_year(spark, folder):
     """Share of each year's customers with two or more orders."""
-    return customers.repeat_customer_rate_by_year(fact_from_tables(spark, folder))
+    return customers.repeat_customer_rate_by_year(fact_from_tables(spark, folder, ["order_id", "order_date", "customer_name"]))
 
 
 def top_customers_per_region(spark, folder):
     """The three customers with the most revenue in each region."""
-    return customers.top_customers_per_region(fact_from_tables(spark, folder))
+    return customers.top_customers_per_region(fact_from_tables(spark, folder, ["customer_name", "region", "sales"]))
 
 
 def customer_pareto(spark, folder):
     """Customers ranked by revenue with the cumulative share."""
-    return customers.customer_pareto(fact_from_tables(spark, folder))
+    return customers.customer_pareto(fact_from_tables(spark, folder, ["customer_name", "sales"]))
 
 
 def multi_segment_customers(spark, folder):
     """Customer names recorded under more than one segment."""
-    return customers.multi_segment_customers(fact_from_tables(spark, folder))
+    return customers.multi_segment_customers(fact_from_tables(spark, folder, ["customer_name", "segment"]))
 
 
 def customer_name_variants(spark, folder):
     """Name spellings of one customer split by case, space or Unicode form."""
-    return customers.customer_name_variants(fact_from_tables(spark, folder))
+    return customers.customer_name_variants(fact_from_tables(spark, folder, ["customer_name", "sales"]))
 
 
 def order_totals(spark, folder):
     """One row per order with lines, units, revenue, profit and date."""
-    return orders.order_totals(fact_from_tables(spark, folder))
+    return orders.order_totals(fact_from_tables(spark, folder, ["order_id", "order_date", "quantity", "sales", "profit"]))
 
 
 def lines_per_order_histogram(spark, folder):
     """Orders per number of lines."""
-    return orders.lines_per_order_histogram(fact_from_tables(spark, folder))
+    return orders.lines_per_order_histogram(fact_from_tables(spark, folder, ["order_id"]))
 
 
 def top_products_per_sub_category(spark, folder):
     """The five products with the most revenue in each sub-category."""
-    return products.top_products_per_sub_category(fact_from_tables(spark, folder))
+    return products.top_products_per_sub_category(fact_from_tables(spark, folder, ["sub_category", "product_name", "quantity", "sales"]))
 
 
 def unit_price_outliers(spark, folder):
@@ -244,12 +247,12 @@ def unit_price_outliers(spark, folder):
 
 def dim_product(spark, folder):
     """Distinct category, sub-category and product name."""
-    return dimensions.dim_product(fact_from_tables(spark, folder))
+    return dimensions.dim_product(fact_from_tables(spark, folder, ["category", "sub_category", "product_name"]))
 
 
 def dim_customer(spark, folder):
     """Distinct customer name, segment, region and city."""
-    return dimensions.dim_customer(fact_from_tables(spark, folder))
+    return dimensions.dim_customer(fact_from_tables(spark, folder, ["customer_name", "segment", "region", "city"]))
 
 
 def dim_date(spark, folder):
@@ -290,12 +293,12 @@ def resend_corrections(spark, folder):
 
 def approx_kpi_summary(spark, folder):
     """Headline figures with sketched distinct counts."""
-    return approx.approx_kpi_summary(fact_from_tables(spark, folder))
+    return approx.approx_kpi_summary(fact_from_tables(spark, folder, ["order_id", "customer_name", "sales", "profit"]))
 
 
 def approx_fulfillment_quantiles(spark, folder):
     """Approximate median and 90th percentile of days to ship per mode."""
-    return approx.approx_fulfillment_quantiles(fact_from_tables(spark, folder))
+    return approx.approx_fulfillment_quantiles(fact_from_tables(spark, folder, ["order_date", "ship_date", "ship_mode"]))
 
 
 def approx_order_value_quantiles(spark, folder):
@@ -305,12 +308,12 @@ def approx_order_value_quantiles(spark, folder):
 
 def approx_top_customers(spark, folder):
     """Customers holding at least 0.2% of the lines."""
-    return approx.approx_top_customers(fact_from_tables(spark, folder))
+    return approx.approx_top_customers(fact_from_tables(spark, folder, ["customer_name"]))
 
 
 def approx_customers_by_month(spark, folder):
     """Sketched distinct customers per month."""
-    return approx.approx_customers_by_month(fact_from_tables(spark, folder))
+    return approx.approx_customers_by_month(fact_from_tables(spark, folder, ["order_date", "customer_name"]))
 
 
 def sampled_revenue_by_region(spark, folder):
@@ -320,7 +323,7 @@ def sampled_revenue_by_region(spark, folder):
 
 def discount_margin_regression(spark, folder):
     """Least-squares line of margin on discount per category."""
-    return models.discount_margin_regression(fact_from_tables(spark, folder))
+    return models.discount_margin_regression(fact_from_tables(spark, folder, ["category", "discount", "sales", "profit"]))
 
 
 def loss_line_classifier(spark, folder):
@@ -345,9 +348,9 @@ def returns_by_month(spark, folder):
 
 def discount_given_by_sub_category(spark, folder):
     """List value given away as discount per sub-category."""
-    return breakdowns.discount_given_by_sub_category(fact_from_tables(spark, folder))
+    return breakdowns.discount_given_by_sub_category(fact_from_tables(spark, folder, ["sub_category", "discount", "sales"]))
 
 
 def new_vs_returning_by_month(spark, folder):
     """New and returning customers and their revenue per month."""
-    return customers.new_vs_returning_by_month(fact_from_tables(spark, folder))
+    return customers.new_vs_returning_by_month(fact_from_tables(spark, folder, ["order_date", "customer_name", "sales"]))

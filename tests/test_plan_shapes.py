@@ -32,7 +32,8 @@ def test_no_python_and_one_pruned_filtered_scan(spark, small_dir, report):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
     assert "GreaterThan(sales,0.0)" in text and "GreaterThanOrEqual(quantity,1)" in text
     read_schema = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
-    assert "product_name" not in read_schema or report is reports.loss_making_items
+    if report is not reports.loss_making_items:  # it returns whole lines
+        assert "product_name" not in read_schema and "SortAggregate" not in text
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
