@@ -23,12 +23,10 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return latest_versions(current.select(*ORDER_LINE_COLUMNS).unionByName(incoming.select(*ORDER_LINE_COLUMNS)))
 
 
-# Reference SQL: the latest delivery of each line id, NaN read as null.
+# Reference SQL: the latest delivery of each line id, as stored.
 UPSERT_LATEST_LINES_SQL = """
 SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_name, segment, region, city, category,
        sub_category, product_name, quantity,
-       CASE WHEN NOT isnan(discount) THEN discount END AS discount,
-       CASE WHEN NOT isnan(sales) THEN sales END AS sales,
-       CASE WHEN NOT isnan(profit) THEN profit END AS profit, extract_ts
+       discount, sales, profit, extract_ts
 FROM order_lines QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY extract_ts DESC) = 1
 """

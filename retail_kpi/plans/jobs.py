@@ -66,7 +66,7 @@ def serve_kpi_json(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_latest_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the whole feed into a new current-lines table and return it."""
     table = work_folder(spark, "current_lines")
-    current_lines.merge_into(spark, table, tables.order_lines(spark, folder))
+    current_lines.merge_into(spark, table, tables.raw_order_lines(spark, folder))
     return current_lines.read_current(spark, table)
 
 
