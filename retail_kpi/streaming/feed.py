@@ -17,12 +17,14 @@ from retail_kpi.sources.tables import nan_to_null
 COPY_WINDOW = "1 hour"
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of order lines arriving in ``path``, as a stream (NaN read as null)."""
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     keep_nan: bool = False) -> DataFrame:
+    """Parquet files of order lines arriving in ``path``, as a stream; NaN is read as null unless ``keep_nan``."""
     reader = spark.readStream.schema(ORDER_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return nan_to_null(reader.parquet(path), MEASURE_COLUMNS)
+    lines = reader.parquet(path)
+    return lines if keep_nan else nan_to_null(lines, MEASURE_COLUMNS)
 
 
 def distinct_lines(lines: DataFrame, copy_window: str = COPY_WINDOW) -> DataFrame:
