@@ -15,8 +15,13 @@ from retail_kpi.session import work_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and those without a letter."""
-    model = language.fit(docs)
+    """Drop documents in which no language can be recognised: null texts and those without a letter.
+
+    Languages are learned from the column ``lang``. Where no text is labelled, all texts with a letter stay.
+    """
+    model = language.fit(docs) if "lang" in docs.columns else None
+    if not model or not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     name = "found_language"
     while name in docs.columns:
         name += "_"

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retail_kpi.llm import chat, decontamination, jaccard, language, matrices, packing, quality, repeats, topk, warc
 from retail_kpi.llm.merging import decode, front_code, merge_runs
 
@@ -192,6 +193,14 @@ def test_language_and_quality_learn(spark):
     assert 0 <= network.score([b""])[0] <= 1
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "ж", None), (5, "", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for unlabelled in (frame, frame.drop("lang")):
+        kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+        assert kept.columns == unlabelled.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
