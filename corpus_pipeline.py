@@ -14,6 +14,12 @@ from retail_kpi.llm import decontamination, jaccard, language, packing, repeats
 from retail_kpi.session import work_folder
 
 
+def _unused_name(name: str, docs: DataFrame) -> str:
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: null texts and those without a letter.
 
@@ -22,18 +28,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit(docs) if "lang" in docs.columns else None
     if not model or not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    name = "found_language"
-    while name in docs.columns:
-        name += "_"
+    name = _unused_name("found_language", docs)
     found = docs.withColumn(name, language.detect(F.col("text"), model))
     return found.where(F.col(name)["lang"] != language.UNDETERMINED).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = jaccard.near_duplicates(docs)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: one with the smallest id, or any if all ids are null.
+
+    Ids may be repeated or null, so rows are told apart by numbers of their own. These follow the order
+    of the ids and are stored before the rows are compared.
+    """
+    row = _unused_name("row", docs)
+    folder = work_folder(spark, "numbered")
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    ordered.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = jaccard.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
+    others = groups.where("component_id < doc_id").select(F.col("doc_id").alias(row))
+    return numbered.join(others, row, "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

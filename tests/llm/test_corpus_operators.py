@@ -201,6 +201,14 @@ def test_unlabelled_texts_with_letters_stay(spark):
         assert kept.columns == unlabelled.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(7, one), (7, one), (3, one + " end"), (3, two), (None, three), (None, three), (9, two + " end"), (9, "alone"), (None, one)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()]
+    assert Counter(kept) == Counter([(3, one + " end"), (3, two), (None, three), (9, "alone")])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
