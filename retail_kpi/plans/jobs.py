@@ -40,8 +40,13 @@ def etl_feed_to_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_sales_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed order lines of the text feed, rows with unparsable values left out."""
-    return feed.load_sales_feed(tables.line_feed(spark, folder))
+    """Typed order lines of the text feed; rows with unparsable values are stored in ``quarantine`` instead."""
+    text = tables.line_feed(spark, folder)
+    base = work_folder(spark, "sales_feed")
+    feed.quarantine(text).write.parquet(f"{base}/quarantine")
+    lines = feed.load_sales_feed(text)
+    lines.write.parquet(f"{base}/lines")
+    return spark.read.schema(lines.schema).parquet(f"{base}/lines")
 
 
 def run_sql_over_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +57,13 @@ def run_sql_over_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-row snapshot of the seven served KPIs."""
-    return snapshot.dashboard_snapshot(fact_from_tables(spark, folder))
+    """The one-row snapshot of the seven served KPIs, also stored as one JSON document in ``document``."""
+    base = work_folder(spark, "snapshot")
+    found = snapshot.dashboard_snapshot(fact_from_tables(spark, folder))
+    found.write.parquet(f"{base}/row")
+    stored = spark.read.schema(found.schema).parquet(f"{base}/row")
+    snapshot.write_snapshot(stored, f"{base}/document")
+    return stored
 
 
 def serve_kpi_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Text feed parsing, quarantine and the CSV round trip."""
 
+import json
+
 import pytest
 
+from retail_kpi.plans import jobs
 from retail_kpi.schema import LINE_COLUMNS
 from retail_kpi.sources import feed
 from retail_kpi.sources.writers import write_sales_csv
@@ -51,3 +54,14 @@ def test_strict_csv_read_fails_on_bad_values(spark, scratch):
     assert feed.read_sales_csv(spark, scratch + "/bad").count() == 1
     with pytest.raises(ValueError):
         feed.read_sales_csv(spark, scratch + "/bad", strict=True)
+
+
+def test_jobs_store_the_quarantine_and_the_snapshot_document(spark, scratch, small_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "work_folder", lambda spark, name: f"{scratch}/{name}")
+    text_rows(spark, [{}, {"quantity": "2.5"}]).write.parquet(scratch + "/line_feed.parquet")
+    assert [r.row_id for r in jobs.load_sales_feed(spark, scratch).collect()] == [1]
+    bad = spark.read.parquet(scratch + "/sales_feed/quarantine").collect()
+    assert [(r.row_id, r.failed_column) for r in bad] == [("2", "quantity")]
+    assert jobs.dashboard_snapshot(spark, small_dir).count() == 1
+    documents = spark.read.text(scratch + "/snapshot/document").collect()
+    assert len(documents) == 1 and json.loads(documents[0][0])
