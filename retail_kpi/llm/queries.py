@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpi.llm import decontamination, jaccard, language, matrices, packing, quality, repeats, topk, warc
+from retail_kpi.llm import decontamination, jaccard, language, matrices, packing, quality, repeats, secret_scan, topk, warc
 from retail_kpi.llm.texts import held_out
 from retail_kpi.session import work_folder
 
@@ -73,3 +73,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as rows of a token id matrix, with segment ends and positions."""
     return matrices.packed_matrix(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the kinds without a checksum."""
+    kinds = ["assign", "access", "hex"]
+    spans = secret_scan.secret_spans(F.col("text"))
+    joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"].isin(kinds))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return (_table(spark, folder, "documents").select("doc_id", spans.alias("found"))
+            .select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds],
+                    F.sha2(joined(base), 256).alias("base_sha256"), joined("found").alias("spans")))
