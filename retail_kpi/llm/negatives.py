@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 LEAF = 32  # sides of this length or less are multiplied directly
 EXACT = 2 ** 53  # doubles hold all integers up to here
 PART_VALUES = 1 << 22  # numbers in one part of the candidates or anchors
-TILE_ROWS, TILE_COLUMNS = 512, 4096  # anchors and candidates in one tile
+TILE = 512, 4096  # anchors and candidates in one tile
 
 Heap = list[tuple[int, int]]  # negated scores and ids of the best candidates, best first
 
@@ -88,12 +88,12 @@ class _Side:
         self.vectors[np.arange(width) < lengths[:, None]] = np.array(lists.flatten(), np.int64)
 
 
-def _tiles(anchors: _Side, rows: np.ndarray, stored: _Side, columns: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _tiles(anchors: _Side, rows: np.ndarray, stored: _Side, columns: np.ndarray, tile: tuple[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The scores of the given anchors and candidates, tile by tile, with the rows and columns of each tile."""
-    for top in range(0, len(rows), TILE_ROWS):
-        some = rows[top:top + TILE_ROWS]
-        for left in range(0, len(columns), TILE_COLUMNS):
-            others = columns[left:left + TILE_COLUMNS]
+    for top in range(0, len(rows), tile[0]):
+        some = rows[top:top + tile[0]]
+        for left in range(0, len(columns), tile[1]):
+            others = columns[left:left + tile[1]]
             yield some, others, multiply(anchors.vectors[some], stored.vectors[others].T)
 
 
@@ -110,7 +110,7 @@ def _rows(heaps: dict[tuple, Heap], names: list[str]) -> pa.Table:
 
 
 def mine(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negatives: int = 3,
-         least_percent: int = 50, most_percent: int = 95) -> DataFrame:
+         least_percent: int = 50, most_percent: int = 95, part_values: int = PART_VALUES, tile: tuple[int, int] = TILE) -> DataFrame:
     """The hardest negatives for each anchor and positive.
 
     Both inputs have ``vec_id``, ``label`` and ``vector`` (integers); rows with a null in any of them take no part. An anchor's positives are the
@@ -120,6 +120,8 @@ def mine(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negativ
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and ``negative_score``. Equal scores
     go by the smaller id. Rows with the anchor's own id are never its positives or negatives. Of anchors with equal ids, that with the
     smallest label and vector is used; candidates with equal ids all count. Shorter vectors are filled up with zeros.
+
+    One task holds about ``part_values`` numbers of the candidates and as many of the anchors, and scores one ``tile`` at a time.
     """
     columns = ["vec_id", "label", "vector"]
     vectors = vectors.select("vec_id", F.col("label").cast("long"), "vector").dropna()
@@ -128,7 +130,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negativ
     n_rows, width = vectors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     n_anchors, widest = anchors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     width = max(width, widest)
-    n_shards, n_blocks = (max(1, -(-n * max(1, width) // PART_VALUES)) for n in (n_rows, n_anchors))
+    n_shards, n_blocks = (max(1, -(-n * max(1, width) // part_values)) for n in (n_rows, n_anchors))
     part = lambda n: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     stored = vectors.select(*[F.col(name).alias(name) for name in columns], part(n_shards).alias("shard"), every(n_blocks).alias("block"))
@@ -142,7 +144,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negativ
     def positives_in(asked: _Side, shard: _Side) -> pa.Table:
         heaps: dict[tuple, Heap] = {}
         for label in np.intersect1d(asked.labels, shard.labels):  # rows of other labels aren't multiplied
-            for rows, others, scores in _tiles(asked, np.flatnonzero(asked.labels == label), shard, np.flatnonzero(shard.labels == label)):
+            for rows, others, scores in _tiles(asked, np.flatnonzero(asked.labels == label), shard, np.flatnonzero(shard.labels == label), tile):
                 ids = shard.ids[others]
                 _merged(heaps, zip(asked.ids[rows].tolist()), tile_heaps(scores, asked.ids[rows, None] != ids, ids, n_positives), n_positives)
         return _rows(heaps, ["anchor_id", "positive_id", "score"])
@@ -150,7 +152,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negativ
     def negatives_in(asked: _Side, shard: _Side) -> pa.Table:
         heaps: dict[tuple, Heap] = {}
         known = asked.table.column("positives").to_pylist()
-        for rows, others, scores in _tiles(asked, np.arange(len(asked.ids)), shard, np.arange(len(shard.ids))):
+        for rows, others, scores in _tiles(asked, np.arange(len(asked.ids)), shard, np.arange(len(shard.ids)), tile):
             ids = shard.ids[others]
             usable = (asked.labels[rows, None] != shard.labels[others]) & (asked.ids[rows, None] != ids)
             for nth in range(n_positives):

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpi.llm import decontamination, jaccard, language, matrices, packing, quality, repeats, secret_scan, topk, warc
+from retail_kpi.llm import (alignment, decontamination, jaccard, language, matrices, packing, quality, repeats,
+                            secret_scan, topk, warc)
 from retail_kpi.llm.texts import held_out
 from retail_kpi.session import work_folder
 
@@ -85,3 +86,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return (_table(spark, folder, "documents").select("doc_id", spans.alias("found"))
             .select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in kinds],
                     F.sha2(joined(base), 256).alias("base_sha256"), joined("found").alias("spans")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in all documents."""
+    aligned = alignment.align(_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return (alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))

@@ -33,15 +33,12 @@ def test_heaps_merge_in_any_order():
     assert negatives.merge_heaps(one, other, 3) == negatives.merge_heaps(other, one, 3) == [(-9, 0), (-9, 1), (-5, 2)]
 
 
-def test_mined_negatives(spark, monkeypatch):
-    monkeypatch.setattr(negatives, "PART_VALUES", 700)  # several shards and blocks
-    monkeypatch.setattr(negatives, "TILE_ROWS", 7)
-    monkeypatch.setattr(negatives, "TILE_COLUMNS", 20)
+def test_mined_negatives(spark):
     rng = np.random.default_rng(4)
     rows = [(i, int(rng.choice([0, 0, 1, 2, 7])), rng.integers(-2, 5, 6).tolist()) for i in range(300)]
     rows += [(300, 5, [9] * 6), (305, 0, [0] * 6), (310, 0, [-3] * 6), (None, 1, [1] * 6), (320, None, [1] * 6), (325, 1, None)]
     frame = spark.createDataFrame([(*row, "x") for row in rows], COLUMNS)
-    found = negatives.mine(frame, frame.where("vec_id % 5 = 0")).collect()
+    found = negatives.mine(frame, frame.where("vec_id % 5 = 0"), part_values=300, tile=(7, 20)).collect()  # several shards, blocks and tiles
     assert sorted(map(tuple, found)) == brute_force(rows, lambda i: i % 5 == 0)
 
 
