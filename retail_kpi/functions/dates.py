@@ -44,3 +44,9 @@ def delay_days(order_date: Column, extract_ts: Column) -> Column:
 def iso_weekday(d: Column) -> Column:
     """ISO day of week, 1 Monday .. 7 Sunday."""
     return F.weekday(d) + F.lit(1)
+
+
+def utc_date(instant: Column) -> Column:
+    """The calendar date of an instant in UTC, whatever the session time zone is."""
+    seconds = F.unix_seconds(instant)
+    return F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86400))) / F.lit(86400)).cast("int"))

@@ -8,7 +8,8 @@ the raw feed through the fact-table cleaning to the result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpi.operators import approx, breakdowns, cleaning, customers, dimensions, kpis, models, orders, products, quality
+from retail_kpi.operators import (approx, baskets, breakdowns, cleaning, customers, dimensions, kpis, models, orders, products,
+                                  quality, restatement)
 from retail_kpi.sources import tables
 
 
@@ -354,3 +355,13 @@ def discount_given_by_sub_category(spark, folder):
 def new_vs_returning_by_month(spark, folder):
     """New and returning customers and their revenue per month."""
     return customers.new_vs_returning_by_month(fact_from_tables(spark, folder, ["order_date", "customer_name", "sales"]))
+
+
+def month_close_restatement(spark, folder):
+    """Each order month's figures as known at every later month end."""
+    return restatement.month_close_restatement(tables.raw_order_lines(spark, folder))
+
+
+def products_bought_together(spark, folder):
+    """Pairs of products that occur in the same order, with their lift."""
+    return baskets.products_bought_together(fact_from_tables(spark, folder, ["order_id", "product_name"]))
