@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_kpi.operators.fact_sql import FACT_SALES_CTE
+from retail_kpi.session import cut_lineage
 
 # Products of one order that a task pairs with as many others at a time.
 BLOCK_PRODUCTS = 256
@@ -16,9 +17,10 @@ def products_bought_together(fact: DataFrame, block_products: int = BLOCK_PRODUC
     count as orders only.
 
     An order with very many products is cut into blocks of products, and each pair of blocks is paired up on its own, so the
-    work on one order spreads over tasks.
+    work on one order spreads over tasks. Copies of lines change nothing, so ``fact`` may still hold them.
     """
-    items = fact.where("product_name IS NOT NULL").select("order_id", "product_name").distinct()
+    contents = cut_lineage(fact.select("order_id", "product_name").distinct())  # read four times below
+    items = contents.where("product_name IS NOT NULL")
     in_order = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
     n_blocks = F.ceil(in_order / F.lit(block_products)).cast("int")
     placed = (items.withColumn("n_blocks", n_blocks)
@@ -29,7 +31,7 @@ def products_bought_together(fact: DataFrame, block_products: int = BLOCK_PRODUC
     pairs = (first.join(second, ["order_id", "block_a", "block_b"]).where("product_a < product_b")
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
     orders = items.groupBy("product_name").agg(F.count(F.lit(1)).alias("orders"))
-    n_orders = fact.agg(F.countDistinct("order_id")).scalar()
+    n_orders = contents.agg(F.countDistinct("order_id")).scalar()
     lift = (F.col("orders_together").cast("double") * n_orders) / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (pairs.join(orders.select(F.col("product_name").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
             .join(orders.select(F.col("product_name").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")

@@ -364,4 +364,4 @@ def month_close_restatement(spark, folder):
 
 def products_bought_together(spark, folder):
     """Pairs of products that occur in the same order, with their lift."""
-    return baskets.products_bought_together(fact_from_tables(spark, folder, ["order_id", "product_name"]))
+    return baskets.products_bought_together(cleaning.filter_valid_sales(tables.raw_order_lines(spark, folder)))
