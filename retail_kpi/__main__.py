@@ -5,6 +5,7 @@
 """
 
 import argparse
+import logging
 
 from retail_kpi.plans import jobs, reports
 from retail_kpi.session import get_session
@@ -31,6 +32,8 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("retail_kpi").setLevel(logging.INFO)  # shows what a load read, kept and dropped
     spark = get_session(f"retail_kpi {args.report}", master=args.master)
     result = runs[args.report](spark, args.folder)
     if args.out:

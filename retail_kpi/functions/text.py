@@ -30,3 +30,13 @@ def normal_name(c: Column) -> Column:
         return names.map(one, na_action="ignore")
 
     return F.pandas_udf(batch, "string")(c)
+
+
+def tidy_name(c: Column) -> Column:
+    """A name column in NFC without outer white space and with single inner spaces; case stays."""
+    def batch(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda s: " ".join(ud.normalize("NFC", s).split()), na_action="ignore")
+
+    return F.pandas_udf(batch, "string")(c)

@@ -7,8 +7,8 @@ Each job writes into a new folder under the cluster's checkpoint folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpi.operators import generate, snapshot
-from retail_kpi.plans import current_lines, incremental, load, sql
+from retail_kpi.operators import cleaning, conform, generate, snapshot
+from retail_kpi.plans import catalog, current_lines, incremental, load, sql, star
 from retail_kpi.plans.reports import fact_from_tables
 from retail_kpi.session import work_folder
 from retail_kpi.sources import feed, tables
@@ -33,10 +33,43 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_feed_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the text feed of ``folder``, quarantine bad rows, load ``fact_sales`` and return it."""
-    base = work_folder(spark, "feed_load")
+    base, text = work_folder(spark, "feed_load"), tables.line_feed(spark, folder)
     path = f"{base}/fact_sales"
-    load.etl_feed_to_fact(spark, tables.line_feed(spark, folder), path, f"{base}/quarantine")
-    return load.read_fact(spark, path)
+    load.etl_feed_to_fact(spark, text, path, f"{base}/quarantine")
+    return load.read_fact(spark, path, like=cleaning.add_derived_columns(feed.load_sales_feed(text)))
+
+
+def load_report_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the text feed of ``folder`` into ``fact_sales`` and return the stored report of what became of each file's rows."""
+    base = work_folder(spark, "feed_load")
+    return load.etl_feed_to_fact(spark, tables.line_feed(spark, folder), f"{base}/fact_sales", f"{base}/quarantine")
+
+
+def publish_fact_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order lines of ``folder`` as the catalog table ``fact_sales`` with its three views."""
+    return catalog.publish_fact_catalog(spark, tables.order_lines(spark, folder), f"{spark.conf.get('spark.sql.warehouse.dir')}/published_sales")
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order lines of ``folder`` as a star schema and return its keyed fact lines."""
+    return star.build_star_schema(spark, tables.order_lines(spark, folder), work_folder(spark, "star"))["fact_sales"]
+
+
+def customer_identity_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one canonical name for each spelling of a customer's name, for reports that merge split customers."""
+    path = work_folder(spark, "customer_names")
+    names = conform.customer_identity_map(fact_from_tables(spark, folder, ["customer_name"]))
+    names.write.parquet(path)
+    return spark.read.schema(names.schema).parquet(path)
+
+
+def conform_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the conformed fact table, which has each line once, under one name per customer and the right region per city."""
+    path, lines = work_folder(spark, "conformed_sales"), tables.raw_order_lines(spark, folder)
+    load.write_fact(conform.conform_fact_sales(lines, tables.territories(spark, folder)), path)
+    stored = load.read_fact(spark, path)
+    load.store_totals(spark, path, lines.count(), stored.count())
+    return stored
 
 
 def load_sales_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ the raw feed through the fact-table cleaning to the result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpi.operators import (approx, baskets, breakdowns, cleaning, customers, dimensions, kpis, models, orders, products,
+from retail_kpi.operators import (approx, baskets, breakdowns, cleaning, conform, customers, dimensions, kpis, models, orders, products,
                                   quality, restatement)
 from retail_kpi.sources import tables
 
@@ -365,3 +365,8 @@ def month_close_restatement(spark, folder):
 def products_bought_together(spark, folder):
     """Pairs of products that occur in the same order, with their lift."""
     return baskets.products_bought_together(cleaning.filter_valid_sales(tables.raw_order_lines(spark, folder)))
+
+
+def region_fixups(spark, folder):
+    """The region proposed for each line whose region disagrees with its city."""
+    return conform.region_fixups(fact_from_tables(spark, folder, ["city", "region"]), tables.territories(spark, folder))
