@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 from retail_kpi.llm.components import connected_components
 from retail_kpi.llm.shared import binary_slices, shared_values
 from retail_kpi.llm.texts import offsets, slices, utf8
-from retail_kpi.session import work_folder
+from retail_kpi.session import temporary_folders, work_folder
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SAMPLED = 4  # one in so many shingles is counted at first
+WIDE = 1000  # shingles that more sets hold are counted one by one
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -134,18 +135,27 @@ class Region:
         self.percent = percent
         self.n = np.array([len(s) // 8 for s in sets], np.int64)
         self.bounds = offsets(self.n)
-        distinct, self.tokens = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
-        self.marked = np.zeros(len(distinct), bool)
+        _, self.tokens = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+        # The sets that hold each shingle, so that a set is only compared with those that share one; all others are at distance 1.
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.n)[np.argsort(self.tokens, kind="stable")]
+        self.held = offsets(np.bincount(self.tokens))
         self.group = np.arange(len(sets))
 
-    def compare(self, one: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distance of a set to all others, and whether they link."""
+    def compare(self, one: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sets that share a shingle with a set, their distance to it, and whether they link."""
         own = self.tokens[self.bounds[one]:self.bounds[one + 1]]
-        self.marked[own] = True
-        common = np.add.reduceat(self.marked[self.tokens], self.bounds[:-1], dtype=np.int64)
-        self.marked[own] = False
-        union = self.n + self.n[one] - common
-        return 1 - common / union, 100 * common >= self.percent * union
+        common = np.zeros(len(self.n), np.int64)
+        wide = self.held[own + 1] - self.held[own] > WIDE
+        for token in own[wide].tolist():
+            common[self.holders[self.held[token]:self.held[token + 1]]] += 1
+        own = own[~wide]
+        size = self.held[own + 1] - self.held[own]
+        at = np.repeat(self.held[own] - offsets(size)[:-1], size) + np.arange(size.sum())
+        common += np.bincount(self.holders[at], minlength=len(self.n))
+        others = np.flatnonzero(common)
+        common = common[others]
+        union = self.n[others] + self.n[one] - common
+        return others, 1 - common / union, 100 * common >= self.percent * union
 
     def link(self, members: np.ndarray) -> None:
         """Unite the groups of all members."""
@@ -154,24 +164,33 @@ class Region:
             self.group[np.isin(self.group, groups)] = groups[0]
 
     def join(self) -> np.ndarray:
-        """Find every link that connects groups. Returns the first set of each set's group."""
+        """Find every link that connects groups. Returns the first set of each set's group.
+
+        Every set belongs to the cell of the nearest pivot that it links to. One that links to none becomes a pivot itself.
+        """
         reach = 1 - self.percent / 100 + 1e-9
-        cell = np.full(len(self.n), -1)
-        pivots = []
-        while (cell < 0).any():
-            pivot = int(np.argmax(cell < 0))
-            distance, links = self.compare(pivot)
-            self.link(np.flatnonzero(links))
-            members = links & (cell < 0)
-            cell[members] = len(pivots)
-            pivots.append((pivot, distance.astype(np.float32), float(distance[members].max())))
-        # A set outside a cell can link to a member only if it is near enough to the cell's pivot.
-        for number, (pivot, distance, radius) in enumerate(pivots):
-            if radius == 0:
+        cell, nearest = np.full(len(self.n), -1), np.full(len(self.n), np.inf)
+        pivots, windows = [], []
+        for pivot in range(len(self.n)):
+            if cell[pivot] >= 0:
+                continue
+            others, distance, links = self.compare(pivot)
+            self.link(others[links])
+            closer = links & (distance < nearest[others])
+            cell[others[closer]], nearest[others[closer]] = len(pivots), distance[closer]
+            near = distance <= 2 * reach  # no cell is wider than the reach
+            pivots.append(pivot)
+            windows.append((others[near], distance[near]))
+        radius = np.zeros(len(pivots))
+        np.maximum.at(radius, cell, nearest)
+        # By the triangle inequality, a set outside a cell can link to a member only if it is near enough to the cell's pivot.
+        for number, (pivot, (others, distance)) in enumerate(zip(pivots, windows)):
+            if radius[number] == 0:
                 continue
-            for near in np.flatnonzero((cell != number) & (distance <= radius + reach + 1e-6)):
+            for near in others[(cell[others] != number) & (distance <= radius[number] + reach)]:
                 if self.group[near] != self.group[pivot]:
-                    self.link(np.flatnonzero(self.compare(near)[1]))
+                    found, _, links = self.compare(near)
+                    self.link(found[links])
         return self.group
 
 
@@ -221,8 +240,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_shi
     texts and texts without words have an empty set and link to nothing. Repeated rows of
     one id are returned as often and always belong together. Rows with a null
     id are returned with a null component. Other columns are ignored. The result is exact.
+
+    It is stored in the work folder. All intermediate files are gone when this function returns.
     """
     spark: SparkSession = docs.sparkSession
+    folder = work_folder(spark, "near-duplicates")
+    with temporary_folders(spark):
+        groups = _groups(docs, words, percent, part_shingles)
+        groups.write.parquet(folder)
+    return spark.read.schema(groups.schema).parquet(folder)
+
+
+def _groups(docs: DataFrame, words: int, percent: int, part_shingles: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = _stored(_summaries(docs, words), "summaries")
     classes = found.where("n > 0 AND doc_id IS NOT NULL").groupBy("set_id", "n").agg(F.min("doc_id").alias("class_id"))
