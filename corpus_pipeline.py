@@ -9,6 +9,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retail_kpi.llm import decontamination, jaccard, language, packing, repeats
 from retail_kpi.session import work_folder
@@ -33,17 +34,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(F.col(name)["lang"] != language.UNDETERMINED).select(docs.columns)
 
 
+def _ids_tell_rows_apart(docs: DataFrame) -> bool:
+    if not isinstance(docs.schema["doc_id"].dataType, T.IntegralType):
+        return False
+    n_rows, n_ids = docs.agg(F.count(F.lit(1)), F.countDistinct("doc_id")).first()
+    return n_rows == n_ids
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: one with the smallest id, or any if all ids are null.
 
-    Ids may be repeated or null, so rows are told apart by numbers of their own. These follow the order
+    Where ids are repeated, null or not whole numbers, rows are told apart by numbers of their own. These follow the order
     of the ids and are stored before the rows are compared.
     """
-    row = _unused_name("row", docs)
-    folder = work_folder(spark, "numbered")
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    ordered.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
-    numbered = spark.read.parquet(folder)
+    row, numbered = "doc_id", docs
+    if not _ids_tell_rows_apart(docs):
+        row, folder = _unused_name("row", docs), work_folder(spark, "numbered")
+        ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        ordered.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+        numbered = spark.read.parquet(folder)
     groups = jaccard.near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"))
     others = groups.where("component_id < doc_id").select(F.col("doc_id").alias(row))
     return numbered.join(others, row, "left_anti").select(docs.columns)
