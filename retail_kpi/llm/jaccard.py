@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from retail_kpi.llm.components import connected_components
 from retail_kpi.llm.shared import binary_slices, shared_values
-from retail_kpi.llm.texts import offsets, slices, utf8
+from retail_kpi.llm.texts import offsets, release_memory, slices, utf8
 from retail_kpi.session import temporary_folders, work_folder
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -86,6 +86,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[a:b], pa.array(n), pa.array(set_id), pa.array(np.diff(kept)),
                     binary_slices((mixed[taken] >> np.uint64(32)).astype(np.uint32), kept)], ["doc_id", "n", "set_id", "n_sampled", "sampled"])
+            release_memory()
 
     return docs.mapInArrow(summarise, "doc_id long, n long, set_id long, n_sampled long, sampled binary")
 
@@ -135,10 +136,15 @@ class Region:
         self.percent = percent
         self.n = np.array([len(s) // 8 for s in sets], np.int64)
         self.bounds = offsets(self.n)
-        _, self.tokens = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+        shingles = np.frombuffer(b"".join(sets), np.uint64)
+        order = np.argsort(shingles, kind="stable")
+        ordered = shingles[order]
+        new = np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
+        self.tokens = np.empty(len(shingles), np.int32)
+        self.tokens[order] = np.cumsum(new, dtype=np.int32) - 1
         # The sets that hold each shingle, so that a set is only compared with those that share one; all others are at distance 1.
-        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.n)[np.argsort(self.tokens, kind="stable")]
-        self.held = offsets(np.bincount(self.tokens))
+        self.holders = np.repeat(np.arange(len(sets), dtype=np.int32), self.n)[order]
+        self.held = np.append(np.flatnonzero(new), len(shingles))
         self.group = np.arange(len(sets))
 
     def compare(self, one: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,9 +202,13 @@ class Region:
 
 def _join_regions(regions: DataFrame, percent: int) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
         doc_ids = table.column("doc_id").to_numpy()
-        return pa.table({"a": doc_ids, "b": doc_ids[Region(table.column("shingles").to_pylist(), percent).join()]})
+        order = np.argsort(doc_ids, kind="stable")
+        sets = table.column("shingles").to_pylist()
+        first = Region([sets[i] for i in order], percent).join()
+        del sets
+        release_memory()
+        return pa.table({"a": doc_ids[order], "b": doc_ids[order[first]]})
 
     return regions.groupBy("region", "part").applyInArrow(join, "a long, b long").where("a <> b")
 
@@ -268,6 +278,7 @@ def _groups(docs: DataFrame, words: int, percent: int, part_shingles: int) -> Da
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id")[a:b], pa.array(n), binary_slices(shingles, offsets(n)),
                     binary_slices((_mixed(shingles) >> np.uint64(32)).astype(np.uint32), offsets(n))], ["doc_id", "n", "shingles", "short"])
+            release_memory()
 
     open_sets = _stored(docs.join(may_link, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, n long, shingles binary, short binary").where("n > 0"), "sets")
     shared = _n_shared(open_sets, "short")
@@ -278,6 +289,7 @@ def _groups(docs: DataFrame, words: int, percent: int, part_shingles: int) -> Da
             n = batch.column("n").to_numpy()
             of, key = slice_keys(np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64), n, percent / 100)
             yield pa.RecordBatch.from_arrays([pa.array(batch.column("doc_id").to_numpy()[of]), pa.array(key)], ["doc_id", "key"])
+            release_memory()
 
     keyed = open_sets.mapInArrow(keys, "doc_id long, key long")
     lowest = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b < most")
