@@ -123,7 +123,8 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = 3000, max_bytes
     """Learn ``labels.quality`` from at most ``max_rows`` labelled documents of ``max_bytes`` in all.
 
     The bound is filled with equal parts of both labels as far as there are rows, in
-    the order of a hash of ``doc_id``, and with whole texts only. Rows whose label
+    the order of a hash of ``doc_id``, and with whole texts only. No text is longer than a hundredth of ``max_bytes``, so that a few
+    can't fill the bound. Rows whose label
     or id is null are left out. A null text counts as empty.
     """
     marked = (labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality")))

@@ -9,8 +9,9 @@ equal payloads, one is stored and the others become ``revisit`` records.
 from __future__ import annotations
 
 import base64
+import datetime as dt
+import gzip
 import hashlib
-import zlib
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from retail_kpi.llm.texts import utf8
 
 VERSION = b"WARC/1.1\r\n"
+PAGE_TYPES = ("response", "revisit")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -55,10 +57,10 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def page_records(record_id: str, page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
-                 segment_bytes: int, chunk_bytes: int) -> list[bytes]:
-    """The WARC records of one page: a revisit, or a response in one or more segments."""
+                 date: str, segment_bytes: int, chunk_bytes: int) -> list[bytes]:
+    """The WARC records of one page, archived at ``date``: a revisit, or a response in one or more segments."""
     url = None if url is None else url.replace("\r", "%0D").replace("\n", "%0A")
-    common = {"WARC-Record-ID": f"<urn:x-page:{record_id}>", "WARC-Target-URI": url, "X-Page-ID": page_id,
+    common = {"WARC-Record-ID": f"<urn:x-page:{record_id}>", "WARC-Date": date, "WARC-Target-URI": url, "X-Page-ID": page_id,
               "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
         block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -70,7 +72,7 @@ def page_records(record_id: str, page_id: int | None, url: str | None, payload:
     records = [_record({"WARC-Type": "response", **common, "WARC-Segment-Number": 1}, parts[0])]
     for number, part in enumerate(parts[1:], 2):
         records.append(_record({
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:x-page:{record_id}-{number}>",
+            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:x-page:{record_id}-{number}>", "WARC-Date": date,
             "WARC-Segment-Origin-ID": common["WARC-Record-ID"], "WARC-Segment-Number": number,
             "WARC-Segment-Total-Length": len(block) if number == len(parts) else None}, part))
     return records
@@ -91,6 +93,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 16384, ch
     revisits = ids.join(repeated.drop("n"), "digest").where("page_id < refers_to").distinct()
     pages = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
 
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def records(batches):
         task, row = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -99,22 +103,31 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = 16384, ch
             for page_id, url, refers_to, payload in zip(*columns, utf8(batch.column("html"))):
                 row += 1
                 # The text writer ends each row with the record's last line feed.
-                out += [r[:-1] for r in page_records(f"{task}-{row}", page_id, url, payload, refers_to, segment_bytes, chunk_bytes)]
+                out += [r[:-1] for r in page_records(f"{task}-{row}", page_id, url, payload, refers_to, date, segment_bytes, chunk_bytes)]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     (pages.mapInArrow(records, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(folder))
 
 
+def unpacked(content: bytes) -> bytes:
+    """The records of an archive file, which may be plain or have any number of gzip members."""
+    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+
+
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    return {name.decode().strip(): value.decode().strip() for name, _, value in (line.partition(b":") for line in lines)}
+
+
 def parse_records(data: bytes):
-    """The records of one archive file, as pairs of header fields and block."""
+    """The records of one archive file of any WARC 1 version, as pairs of header fields and block."""
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         version, *lines = data[at:end].split(b"\r\n")
-        if version + b"\r\n" != VERSION:
+        if not version.startswith(b"WARC/1."):
             raise ValueError("a record does not start where the one before ends")
-        fields = dict(line.decode().split(": ", 1) for line in lines)
+        fields = _fields(lines)
         start = end + 4
         at = start + int(fields["Content-Length"])
         if data[at:at + 4] != b"\r\n\r\n":
@@ -124,12 +137,13 @@ def parse_records(data: bytes):
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Read WARC files back into one row per page.
+    """Read WARC files into one row per response or revisit; records of other types are passed over.
 
     Segments are grouped by the record that they continue, ordered by number and checked
     against the total length. Only segmented records are shuffled. Returns ``page_id``, ``url``,
     ``record_type``, ``refers_to``, ``payload`` (null for revisits), ``payload_bytes`` and
-    ``payload_digest``. A payload that does not match its recorded digest is an error.
+    ``payload_digest``. A payload that does not match its recorded SHA-1 is an error. Page ids are null in archives of other writers, and so
+    are sizes and digests that a revisit doesn't state.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     kind = ("origin string, number int, total long, page_id long, url string, record_type string, refers_to long, "
@@ -142,8 +156,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for batch in batches:
                 for content in batch.column("content").to_pylist():
                     rows = []
-                    for f, block in parse_records(zlib.decompress(content, wbits=47)):
-                        if ("WARC-Segment-Number" in f) == segmented:
+                    for f, block in parse_records(unpacked(content)):
+                        if ("WARC-Segment-Number" in f) == segmented and (segmented or f["WARC-Type"] in PAGE_TYPES):
                             rows.append((f.get("WARC-Segment-Origin-ID", f["WARC-Record-ID"]), number(f.get("WARC-Segment-Number")),
                                          number(f.get("WARC-Segment-Total-Length")), number(f.get("X-Page-ID")), f.get("WARC-Target-URI"),
                                          f["WARC-Type"], number(f.get("X-Refers-To-Page-ID")), f.get("WARC-Payload-Digest"), block))
@@ -161,23 +175,26 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("block", F.when((F.length("block") == F.col("total")) & (F.element_at("parts", -1)["number"] == F.size("parts")), F.col("block"))
                     .otherwise(F.raise_error(F.concat(F.lit("segments are missing from record "), "origin")))))
     wanted = ["page_id", "url", "record_type", "refers_to", "digest", "block"]
-    records = files.mapInArrow(parsed(False), kind).select(wanted).unionByName(joined.select(wanted))
+    records = files.mapInArrow(parsed(False), kind).select(wanted).unionByName(joined.where(F.col("record_type").isin(*PAGE_TYPES) | F.col("record_type").isNull()).select(wanted))
 
     def decode(batches):
         for batch in batches:
             payloads, sizes, digests = [], [], []
             for record_type, digest, block in zip(*[batch.column(n).to_pylist() for n in ("record_type", "digest", "block")]):
-                head, body = block.split(b"\r\n\r\n", 1)
-                fields = dict(line.lower().split(b": ", 1) for line in head.split(b"\r\n")[1:])
-                digest = digest.removeprefix("sha1:")
+                head, _, body = block.partition(b"\r\n\r\n")
+                fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
+                size = fields.get(b"content-length")
                 payload = None
                 if record_type == "response":
-                    payload = dechunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
-                    if payload_digest(payload) != digest:
+                    payload = dechunked(body) if fields.get(b"transfer-encoding", b"").lower() == b"chunked" else body
+                    found = payload_digest(payload)
+                    # Some writers take the digest before they undo the chunks.
+                    if digest and digest.startswith("sha1:") and digest[5:] not in (found, payload_digest(body)):
                         raise ValueError("a payload does not match its digest")
+                    digest = found
                 payloads.append(payload)
-                sizes.append(int(fields[b"content-length"]) if payload is None else len(payload))
-                digests.append(digest)
+                sizes.append(len(payload) if payload is not None else None if size is None else int(size))
+                digests.append(digest and digest.removeprefix("sha1:"))
             kept = [batch.column(n) for n in ("page_id", "url", "record_type", "refers_to")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
                                              ["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"])
