@@ -59,15 +59,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 50 bytes or more that an earlier document has. Characters cut in half go too."""
-    found = repeats.remove_repeats(docs)
+    """Remove passages of 50 bytes or more that an earlier document has. Characters cut in half go too.
+
+    Null texts stay null. Rows with equal ids, or none, don't remove each other's passages.
+    """
+    own = _unused_name("own_repeats", docs)  # the operator's result has the name that a column of the documents may have
+    found = repeats.remove_repeats(docs.withColumnRenamed("repeats", own))
 
     @F.arrow_udf("string")
     def decoded(kept: pa.Array) -> pa.Array:
         return pa.array([text.decode("utf-8", "ignore") for text in kept.to_pylist()], pa.string())
 
     left = F.when(F.col("repeats.n_removed") > 0, decoded(F.col("repeats.kept"))).otherwise(F.col("text"))
-    return decontamination.with_text(found, left).select(docs.columns)
+    cleaned = decontamination.with_text(found, left)
+    return cleaned.select(*[F.col(own if name == "repeats" else name).alias(name) for name in docs.columns])
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
