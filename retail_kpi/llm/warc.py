@@ -189,7 +189,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     payload = dechunked(body) if fields.get(b"transfer-encoding", b"").lower() == b"chunked" else body
                     found = payload_digest(payload)
                     # Some writers take the digest before they undo the chunks.
-                    if digest and digest.startswith("sha1:") and digest[5:] not in (found, payload_digest(body)):
+                    if digest and digest.startswith("sha1:") and digest[5:] != found and digest[5:] != payload_digest(body):
                         raise ValueError("a payload does not match its digest")
                     digest = found
                 payloads.append(payload)
