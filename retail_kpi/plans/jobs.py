@@ -4,16 +4,20 @@ Each job writes into a new folder under the cluster's checkpoint folder
 (``spark.checkpoint.dir``) and returns the stored result read back.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_kpi.operators import cleaning, conform, generate, snapshot
+from retail_kpi.operators import cleaning, conform, generate, quality, snapshot
 from retail_kpi.plans import catalog, current_lines, incremental, load, sql, star
 from retail_kpi.plans.reports import fact_from_tables
 from retail_kpi.session import work_folder
 from retail_kpi.sources import feed, tables
 from retail_kpi.sources.writers import write_sales_csv
 
+log = logging.getLogger(__name__)
+
 # A caller's statement over the stored table and a view, with a positional parameter.
 EXAMPLE_SQL = """
 SELECT d.order_year, f.region, ROUND(SUM(f.sales), 2) AS revenue, COUNT(*) AS lines
@@ -124,7 +128,8 @@ def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> Da
     """Generate as many synthetic orders as the feed of ``folder`` holds, write them as CSV, read them back.
 
     The order count is taken from the data so the job grows with it; the
-    lookup tables of ``folder`` supply products, territories and ship modes.
+    lookup tables of ``folder`` supply products, territories and ship modes. The numbers of lines and orders
+    and the first and last order date are logged.
     """
     n_orders = tables.order_lines(spark, folder).agg(F.countDistinct("order_id")).first()[0]
     lines = generate.generate_order_lines(spark, tables.product_catalog(spark, folder),
@@ -132,4 +137,7 @@ def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> Da
                                           n_orders=int(n_orders), seed=seed)
     path = work_folder(spark, "generated_lines")
     write_sales_csv(lines, path)
-    return feed.read_sales_csv(spark, path, strict=True)
+    written = feed.read_sales_csv(spark, path, strict=True)
+    report = quality.profile_sales(written).first()
+    log.info("%s: %d lines, %d orders, from %s to %s", path, *report)
+    return written

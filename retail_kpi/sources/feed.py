@@ -110,13 +110,15 @@ def read_text_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bo
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), [reader.csv(files) for files in groups.values()])
 
 
-def read_sales_csv(spark: SparkSession, path: str, sep: str = ",", strict: bool = False) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, sep: str = ",", strict: bool = False, multi_line: bool = False) -> DataFrame:
     """Typed order lines from delimited text files with a header, bound by column name.
 
+    Large files are split over tasks. Set ``multi_line`` where quoted fields hold line breaks; each file is then read by one task.
+
     Rows with an unparsable value are left out (``quarantine`` of
     ``read_text_csv`` lists them); with ``strict`` any such row is an error.
     """
-    text = read_text_csv(spark, path, sep)
+    text = read_text_csv(spark, path, sep, multi_line)
     if strict:
         bad = quarantine(text).select("failed_column").limit(1).collect()
         if bad:

@@ -65,3 +65,11 @@ def test_jobs_store_the_quarantine_and_the_snapshot_document(spark, scratch, sma
     assert jobs.dashboard_snapshot(spark, small_dir).count() == 1
     documents = spark.read.text(scratch + "/snapshot/document").collect()
     assert len(documents) == 1 and json.loads(documents[0][0])
+
+
+def test_line_breaks_inside_fields(spark, scratch):
+    """Made-up file whose product name holds a line break: readable when asked for."""
+    with open(f"{scratch}/lines.csv", "w") as file:
+        file.write(",".join(feed.LINE_COLUMNS) + "\n" + "1,A" + "," * 10 + '"two\nlines"' + ",1,0,5,1\n")
+    found = feed.read_sales_csv(spark, f"{scratch}/lines.csv", strict=True, multi_line=True).collect()
+    assert [(r.product_name, r.sales) for r in found] == [("two\nlines", 5.0)]
