@@ -13,7 +13,8 @@ documents bound the distances between others. The join has these steps:
    shingles, so of many slices of all shingles they agree on at least one.
 4. In each region pivots form cells. The triangle inequality tells which
    documents near a border must be compared with the members of other cells.
-   Regions too large for one task are split by a pivot and joined in parts.
+5. Regions too large for one task are split again and again by their rarest shingles, as
+   long as that helps. What is still too large is split by a pivot and joined in parts.
 """
 
 from __future__ import annotations
@@ -27,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_kpi.llm.components import connected_components
-from retail_kpi.llm.shared import binary_slices, shared_values
+from retail_kpi.llm.shared import PER_BUCKET, binary_slices, shared_values
 from retail_kpi.llm.texts import offsets, release_memory, slices, utf8
 from retail_kpi.session import temporary_folders, work_folder
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SAMPLED = 4  # one in so many shingles is counted at first
 WIDE = 1000  # shingles that more sets hold are counted one by one
+PACKED = pa.schema([(name, pa.binary()) for name in ("regions", "doc_ids", "sizes", "shingles")])
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -41,6 +43,11 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _short(shingles: np.ndarray) -> np.ndarray:
+    """Shingles shortened to 32 bits."""
+    return (_mixed(shingles) >> np.uint64(32)).astype(np.uint32)
+
+
 def shingle_sets(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes, and how many each text has.
 
@@ -213,6 +220,102 @@ def _join_regions(regions: DataFrame, percent: int) -> DataFrame:
     return regions.groupBy("region", "part").applyInArrow(join, "a long, b long").where("a <> b")
 
 
+def _frequencies(blocks: DataFrame) -> DataFrame:
+    """How many sets hold each distinct shortened shingle of a block, as ``block`` and ``counts``, in the order of the shingles.
+
+    Blocks send each value once, so a very common one takes its bucket no more room than the number of blocks.
+    """
+    n_buckets = max(1, -(-(blocks.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) // (8 * PER_BUCKET)))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, shingles in zip(batch.column("block").to_pylist(), batch.column("shingles").to_pylist()):
+                values, counts = np.unique(_short(np.frombuffer(shingles, np.uint64)), return_counts=True)
+                buckets, first = np.unique(values.astype(np.int64) * n_buckets >> 32, return_index=True)
+                edges = np.append(first, len(values))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(buckets), pa.array(np.full(len(buckets), block)), binary_slices(values, edges),
+                    binary_slices(counts.astype(np.uint32), edges)], ["bucket", "block", "shingles", "counts"])
+            release_memory()
+
+    def add_up(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part, np.uint32) for part in table.column("shingles").to_pylist()]
+        _, place = np.unique(np.concatenate(parts), return_inverse=True)
+        total = np.bincount(place, weights=np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)).astype(np.uint32)
+        counts = binary_slices(total[place], offsets([len(part) for part in parts]))
+        release_memory()
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "counts": counts})
+
+    counted = (blocks.select("block", "shingles").mapInArrow(route, "bucket long, block long, shingles binary, counts binary")
+               .groupBy("bucket").applyInArrow(add_up, "block long, bucket long, counts binary"))
+    return counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts")))["counts"].alias("counts"))
+
+
+def rare_shingles(shingles: np.ndarray, n: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingles are among the rarest of their set, of which two linking sets have one in common.
+
+    Linking sets share ``percent`` of each of them at least. So if all shingles are put in one order, the first
+    that they share comes before so many others in both sets. ``counts`` gives how common each shingle is.
+    """
+    owner = np.repeat(np.arange(len(n)), n)
+    order = np.lexsort((shingles, _short(shingles), counts, owner))
+    rank = np.arange(len(shingles)) - np.repeat(offsets(n)[:-1], n)
+    rare = np.zeros(len(shingles), bool)
+    rare[order] = rank <= (n - (percent * n + 99) // 100)[owner]
+    return rare
+
+
+def _finer_regions(regions: DataFrame, percent: int) -> DataFrame:
+    """Split regions into those whose sets are linked by common rare shingles, as ``doc_id`` and ``region``.
+
+    Passages that many documents share hold regions together, but seldom count among the rarest shingles
+    of a set. Sets that share no rare shingle with another one link to nothing and are left out.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column("n").to_numpy(), 1 << 19):
+                part = batch.slice(a, b - a)
+                numbers = [part.column(name).to_numpy().tobytes() for name in ("region", "doc_id", "n")]
+                yield pa.RecordBatch.from_pylist([{
+                    "regions": numbers[0], "doc_ids": numbers[1], "sizes": numbers[2],
+                    "shingles": b"".join(part.column("shingles").to_pylist())}], PACKED)
+            release_memory()
+
+    blocks = _stored(regions.select("region", "doc_id", "n", "shingles").mapInArrow(
+        pack, "regions binary, doc_ids binary, sizes binary, shingles binary").withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                region, doc_id, n = (np.frombuffer(row[name], np.int64) for name in ("regions", "doc_ids", "sizes"))
+                shingles, owner = np.frombuffer(row["shingles"], np.uint64), np.repeat(np.arange(len(n)), n)
+                _, place = np.unique(_short(shingles), return_inverse=True)
+                counts = np.frombuffer(b"".join(row["counts"]), np.uint32)[place]
+                at = np.flatnonzero(rare_shingles(shingles, n, counts, percent) & (counts > 1))
+                key = _mixed(shingles[at] + _mixed(region[owner[at]].astype(np.uint64) + MIX)).view(np.int64)
+                # Within a block, sets link to the first one that holds the shingle. Only that one looks for others.
+                keys, first, which = np.unique(key, return_index=True, return_inverse=True)
+                holder = doc_id[owner[at]]
+                pairs = np.unique(np.stack([holder, holder[first][which]], axis=1), axis=0)
+                pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.append(keys, np.zeros(len(pairs), np.int64))), pa.array(np.append(holder[first], pairs[:, 0])),
+                    pa.array(np.append(np.full(len(keys), -1), pairs[:, 1])), pa.array(np.arange(len(keys) + len(pairs)) < len(keys))],
+                    ["key", "a", "b", "open"])
+            release_memory()
+
+    found = _stored(blocks.join(_frequencies(blocks), "block").mapInArrow(links, "key long, a long, b long, open boolean"), "rare")
+    keyed = found.where("open").select("key", "a")
+    lowest = keyed.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most").drop("most")
+    return _numbered(found.where("NOT open").select("a", "b").unionByName(keyed.join(lowest, "key").select("a", "b")))
+
+
+def _numbered(edges: DataFrame) -> DataFrame:
+    """The connected sets as ``doc_id`` and ``region``, their smallest id."""
+    rough = connected_components(edges)
+    return rough.unionByName(rough.select(F.col("component").alias("a"), "component").distinct()).toDF("doc_id", "region")
+
+
 def _split_regions(regions: DataFrame, percent: int, part_shingles: int) -> tuple[DataFrame, DataFrame]:
     """Join large regions: links to a pivot, and parts that hold all pairs which the pivot leaves open.
 
@@ -242,6 +345,29 @@ def _split_regions(regions: DataFrame, percent: int, part_shingles: int) -> tupl
     return links, rest.select("region", F.explode(pair).alias("part"), "doc_id", "shingles")
 
 
+def _links(sets: DataFrame, placed: DataFrame, percent: int, part_shingles: int) -> DataFrame:
+    """Links that connect all near-equal sets. ``placed`` gives the region of each set that may link.
+
+    Regions of more than ``part_shingles`` are split by rare shingles until all fit, or until the
+    largest one loses less than a tenth.
+    """
+    links, largest = None, None
+    while True:
+        sizes = placed.join(sets.select("doc_id", "n"), "doc_id").groupBy("region").agg(F.sum("n").alias("total"))
+        placed = _stored(placed.join(sizes, "region"), "regions")
+        regions = sets.join(placed, "doc_id")
+        found = _join_regions(regions.where(F.col("total") <= part_shingles).withColumn("part", F.lit(0)), percent)
+        links = found if links is None else links.unionByName(found)
+        before, largest = largest, placed.agg(F.max("total")).first()[0] or 0
+        if largest <= part_shingles:
+            return links
+        large = regions.where(F.col("total") > part_shingles).drop("total")
+        if before and largest > 0.9 * before:
+            to_pivot, parts = _split_regions(large, percent, part_shingles)
+            return links.unionByName(to_pivot).unionByName(_join_regions(parts, percent))
+        placed = _finer_regions(large, percent)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, part_shingles: int = 2_000_000) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that are linked by near-equal sets of word shingles.
 
@@ -275,14 +401,17 @@ def _groups(docs: DataFrame, words: int, percent: int, part_shingles: int) -> Da
             texts = utf8(batch.column("text"))
             for a, b in slices([len(t) for t in texts], 1 << 22):
                 shingles, n = shingle_sets(texts[a:b], words)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[a:b], pa.array(n), binary_slices(shingles, offsets(n)),
-                    binary_slices((_mixed(shingles) >> np.uint64(32)).astype(np.uint32), offsets(n))], ["doc_id", "n", "shingles", "short"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], pa.array(n), binary_slices(shingles, offsets(n))], ["doc_id", "n", "shingles"])
             release_memory()
 
-    open_sets = _stored(docs.join(may_link, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, n long, shingles binary, short binary").where("n > 0"), "sets")
-    shared = _n_shared(open_sets, "short")
-    open_sets = _stored(open_sets.join(shared, "doc_id").where(F.col("shared") >= F.col("n") - missing).drop("shared", "short"), "sets")
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binary_slices(_short(shingles), offsets(batch.column("n").to_numpy()))], ["doc_id", "short"])
+
+    open_sets = _stored(docs.join(may_link, "doc_id", "left_semi").mapInArrow(full_sets, "doc_id long, n long, shingles binary").where("n > 0"), "sets")
+    shared = _n_shared(open_sets.mapInArrow(shorten, "doc_id long, short binary"), "short")
+    open_sets = _stored(open_sets.join(shared, "doc_id").where(F.col("shared") >= F.col("n") - missing).drop("shared"), "sets")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -293,16 +422,7 @@ def _groups(docs: DataFrame, words: int, percent: int, part_shingles: int) -> Da
 
     keyed = open_sets.mapInArrow(keys, "doc_id long, key long")
     lowest = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b < most")
-    rough = connected_components(keyed.join(lowest, "key").select(F.col("doc_id").alias("a"), "b"))
-    rough = rough.unionByName(rough.select(F.col("component").alias("a"), "component").distinct())
-    sizes = rough.join(open_sets.select(F.col("doc_id").alias("a"), "n"), "a").groupBy("component").agg(F.sum("n").alias("total"))
-    regions = (open_sets.join(rough.withColumnRenamed("a", "doc_id").join(sizes, "component"), "doc_id")
-               .withColumnRenamed("component", "region"))
-    large = regions.where(F.col("total") > part_shingles).drop("total")
-    links = _join_regions(regions.where(F.col("total") <= part_shingles).withColumn("part", F.lit(0)), percent)
-    if sizes.where(F.col("total") > part_shingles).take(1):
-        to_pivot, parts = _split_regions(large, percent, part_shingles)
-        links = links.unionByName(to_pivot).unionByName(_join_regions(parts, percent))
+    links = _links(open_sets, _numbered(keyed.join(lowest, "key").select(F.col("doc_id").alias("a"), "b")), percent, part_shingles)
     components = connected_components(links).select(F.col("a").alias("class_id"), "component")
     return (found.join(classes, ["set_id", "n"], "left").join(components, "class_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
