@@ -64,14 +64,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null texts stay null. Rows with equal ids, or none, don't remove each other's passages.
     """
     own = _unused_name("own_repeats", docs)  # the operator's result has the name that a column of the documents may have
-    found = repeats.remove_repeats(docs.withColumnRenamed("repeats", own))
+    # The old n_chars is of no use. If it came along, Spark would drop it on one side of a join only, and shuffle the texts twice.
+    found = repeats.remove_repeats(docs.drop("n_chars").withColumnRenamed("repeats", own))
 
     @F.arrow_udf("string")
     def decoded(kept: pa.Array) -> pa.Array:
         return pa.array([text.decode("utf-8", "ignore") for text in kept.to_pylist()], pa.string())
 
     left = F.when(F.col("repeats.n_removed") > 0, decoded(F.col("repeats.kept"))).otherwise(F.col("text"))
-    cleaned = decontamination.with_text(found, left)
+    cleaned = found.withColumn("text", left)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*[F.col(own if name == "repeats" else name).alias(name) for name in docs.columns])
 
 
