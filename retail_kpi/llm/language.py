@@ -110,13 +110,14 @@ def _viterbi(scores: np.ndarray, n_words: np.ndarray, penalty: float) -> np.ndar
     first = offsets(n_words)[:-1]
     order = np.argsort(-n_words, kind="stable")
     order = order[n_words[order] > 0]
-    labels = np.zeros(len(scores), np.int8)
+    number = np.min_scalar_type(scores.shape[1])  # one byte, or more for over 255 languages
+    labels = np.zeros(len(scores), number)
     if not len(order):
         return labels
     counts, rows = n_words[order], first[order]
     active = np.searchsorted(-counts, -np.arange(counts[0]), side="left")  # texts with more than t words
-    came = np.empty(scores.shape, np.int8)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.empty(scores.shape, number)
+    own = np.arange(scores.shape[1], dtype=number)
     value = scores[rows].copy()
     for t in range(1, counts[0]):
         k = active[t]
