@@ -137,7 +137,13 @@ def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> Da
                                           n_orders=int(n_orders), seed=seed)
     path = work_folder(spark, "generated_lines")
     write_sales_csv(lines, path)
-    written = feed.read_sales_csv(spark, path, strict=True)
+    parsed = feed.parse_feed(feed.read_text_csv(spark, path, multi_line=False))
+    parsed.write.parquet(typed)  # the text is parsed once; the check, the report and the caller read its typed rows
+    rows = spark.read.schema(parsed.schema).parquet(typed)
+    bad = rows.where(F.size(feed.FAILED) > 0).first()
+    if bad:
+        raise ValueError(f"unparsable value in column {bad[feed.FAILED][0]} of {path}")
+    written = rows.drop(feed.FAILED)
     report = quality.profile_sales(written).first()
     log.info("%s: %d lines, %d orders, from %s to %s", path, *report)
     return written

@@ -72,11 +72,13 @@ def parse_feed(text: DataFrame) -> DataFrame:
     """Typed rows plus ``failed_columns``, the names of values that did not parse (empty when all did)."""
     check_header(text.columns)
     extras = [c for c in text.columns if c not in LINE_COLUMNS]
-    typed = {}
-    for name in LINE_COLUMNS:
-        raw = _blank(F.col(name).cast("string"))
-        typed[name] = raw if name in TEXT_COLUMNS else _parsers(raw)[name]
-    return text.select(*[typed[c].alias(c) for c in LINE_COLUMNS], *extras, _failed_columns(text).alias(FAILED))
+    # In steps, so that no value is parsed once for its column and once more for the list of failures.
+    given = text.select(*[_blank(F.col(c).cast("string")).alias(c) for c in LINE_COLUMNS], *extras)
+    others = [c for c in LINE_COLUMNS if c not in TEXT_COLUMNS]
+    typed = given.withColumns({f"_typed_{c}": _parsers(F.col(c))[c] for c in others})
+    failures = [F.when(F.col(c).isNotNull() & F.col(f"_typed_{c}").isNull(), F.lit(c)) for c in others]
+    return typed.select(*[F.col(c if c in TEXT_COLUMNS else f"_typed_{c}").alias(c) for c in LINE_COLUMNS], *extras,
+                        F.filter(F.array(*failures), lambda x: x.isNotNull()).alias(FAILED))
 
 
 def load_sales_feed(text: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 
 
-from retail_kpi.plans import reports
+from retail_kpi.plans import jobs, reports
 from tests.test_plan_shapes import plan
 
 
@@ -13,3 +13,7 @@ def steps(df, name: str) -> int:
 
 def test_customer_clusters_read_the_lines_once(spark, small_dir):
     assert steps(reports.customer_kmeans_rfm(spark, small_dir), "Scan parquet *") == 0
+
+
+def test_generated_text_is_parsed_once(spark, small_dir):
+    assert "Scan csv" not in plan(jobs.generate_order_lines(spark, small_dir))
