@@ -32,8 +32,8 @@ LAYOUT_SORT = ["order_year", "order_date", "region", "category"]
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Replace the stored fact table at ``path`` with already cleaned rows."""
-    (fact.repartitionByRange(F.col("order_date"), F.col("row_id"))
-     .sortWithinPartitions(*LAYOUT_SORT)
+    lines = fact.drop(*DERIVED_COLUMNS).repartitionByRange(F.col("order_date"), F.col("row_id"))  # what derives from a line needs no shuffle
+    (cleaning.add_derived_columns(lines).sortWithinPartitions(*LAYOUT_SORT)
      .write.mode("overwrite").partitionBy("order_year").parquet(path))
 
 

@@ -3,7 +3,9 @@
 import re
 
 
+from retail_kpi.operators import versions
 from retail_kpi.plans import jobs, reports
+from retail_kpi.sources import tables
 from tests.test_plan_shapes import plan
 
 
@@ -11,6 +13,11 @@ def steps(df, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}$", plan(df), flags=re.M))
 
 
+def test_latest_versions_sort_once(spark, small_dir):
+    latest = versions.latest_versions(tables.raw_order_lines(spark, small_dir))
+    assert (steps(latest, "Exchange"), steps(latest, "Sort")) == (1, 1)
+
+
 def test_customer_clusters_read_the_lines_once(spark, small_dir):
     assert steps(reports.customer_kmeans_rfm(spark, small_dir), "Scan parquet *") == 0
 
