@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from retail_kpi.operators.versions import latest_versions
 from retail_kpi.plans import store
 from retail_kpi.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
-from retail_kpi.session import cut_lineage
 
 BUCKETS = 64
+PARTS = 8  # tasks that a bucket is dealt to
 
 
 def bucket_of(row_id, buckets: int) -> F.Column:
@@ -55,12 +55,13 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, source_id:
                 return record["seq"]
     if done and done[-1].get("bucket_count", buckets) != buckets:
         buckets = done[-1]["bucket_count"]
-    rows = cut_lineage(incoming.select(*ORDER_LINE_COLUMNS).withColumn("_bucket", bucket_of(F.col("row_id"), buckets)))
-    touched = sorted(r["_bucket"] for r in rows.select("_bucket").distinct().collect())
-    current = read_current(spark, table, set(touched)).withColumn("_bucket", bucket_of(F.col("row_id"), buckets))
-    merged = latest_versions(current.unionByName(rows))
+    rows = incoming.select(*ORDER_LINE_COLUMNS)
+    touched = sorted(r[0] for r in rows.select(bucket_of(F.col("row_id"), buckets)).distinct().collect())  # reads the ids only
+    both = read_current(spark, table, set(touched)).unionByName(rows) if done else rows
+    # Each bucket is dealt to several tasks, which get it sorted as it is written.
+    placed = both.withColumns({"_bucket": bucket_of(F.col("row_id"), buckets), "_part": F.pmod(F.hash("row_id"), F.lit(PARTS))})
     folder = store.new_folder(table, "lines")
-    merged.write.partitionBy("_bucket").parquet(folder)
+    latest_versions(placed, ("_bucket", "_part")).drop("_part").write.partitionBy("_bucket").parquet(folder)
     paths = _bucket_paths(done[-1]) if done else {}
     for b in touched:
         paths[b] = os.path.join(folder, f"_bucket={b}")

@@ -2,9 +2,10 @@
 
 import re
 
+import pytest
 
 from retail_kpi.operators import versions
-from retail_kpi.plans import jobs, reports
+from retail_kpi.plans import current_lines, jobs, reports
 from retail_kpi.sources import tables
 from tests.test_plan_shapes import plan
 
@@ -24,3 +25,11 @@ def test_customer_clusters_read_the_lines_once(spark, small_dir):
 
 def test_generated_text_is_parsed_once(spark, small_dir):
     assert "Scan csv" not in plan(jobs.generate_order_lines(spark, small_dir))
+
+
+def test_a_merge_keeps_no_second_copy_of_its_rows(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.DataFrame.checkpoint", lambda *_, **__: pytest.fail("stores the rows twice"))
+    lines = tables.raw_order_lines(spark, small_dir)
+    for _ in range(2):
+        current_lines.merge_into(spark, scratch, lines)
+    assert current_lines.read_current(spark, scratch).count() == lines.select("row_id").distinct().count()
