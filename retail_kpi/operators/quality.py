@@ -168,32 +168,13 @@ FROM rows GROUP BY order_ym ORDER BY order_ym
 def resend_corrections(raw: DataFrame) -> DataFrame:
     """Consecutive versions of a re-sent line that differ, with old and new profit and sales.
 
-    Copies collapse to one version first (a partial aggregate on the copy
-    key). Versions are then paired with their predecessor inside groups of
-    (line, delivery day), so a line re-sent very often is spread over many
-    tasks. The first version of a day takes as predecessor the last version
-    of the line's previous delivery day, found from a table of one row per
-    (line, day).
+    The lines are shuffled once, by line. Copies are dropped and versions paired with their predecessor in that order.
     """
     compared = [c for c in LINE_COLUMNS if c != "row_id"]
-    carried = compared + ["extract_ts"]
-    # Both keys are never null; saying so keeps the two uses of ``versions``
-    # identical, so Spark computes it once and reuses the exchange.
-    versions = (raw.dropDuplicates(list(COPY_KEY)).withColumn("_day", F.unix_date(F.to_date("extract_ts")))
-                .filter(F.col("row_id").isNotNull() & F.col("_day").isNotNull())
-                .repartition("row_id", "_day"))
-    in_day = Window.partitionBy("row_id", "_day").orderBy("extract_ts")
-    local = versions.select("*", *[F.lag(c).over(in_day).alias(f"_old_{c}") for c in carried])
-    last_of_day = (versions.groupBy("row_id", "_day")
-                   .agg(F.max_by(F.struct(*carried), F.col("extract_ts")).alias("_last")))
-    previous_day = last_of_day.select(
-        "row_id", "_day", F.lag("_last").over(Window.partitionBy("row_id").orderBy("_day")).alias("_prev"))
-    paired = local.join(previous_day, ["row_id", "_day"])
-    first_of_day = F.col("_old_extract_ts").isNull()
-    prev = paired.select(
-        "row_id", *carried,
-        *[F.when(first_of_day, F.col(f"_prev.{c}")).otherwise(F.col(f"_old_{c}")).alias(f"_old_{c}") for c in carried])
-    prev = prev.filter(F.col("_old_extract_ts").isNotNull())
+    versions = raw.repartition("row_id").dropDuplicates(list(COPY_KEY))
+    by_arrival = Window.partitionBy("row_id").orderBy("extract_ts")
+    paired = versions.select("*", *[F.lag(c).over(by_arrival).alias(f"_old_{c}") for c in [*compared, "extract_ts"]])
+    prev = paired.filter(F.col("_old_extract_ts").isNotNull())
     changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in compared]),
                        lambda x: x.isNotNull())
     return (prev.withColumn("changed_columns", changed)

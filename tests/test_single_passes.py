@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from retail_kpi.operators import versions
+from retail_kpi.operators import quality, versions
 from retail_kpi.plans import current_lines, jobs, reports
 from retail_kpi.sources import tables
 from tests.test_plan_shapes import plan
@@ -19,6 +19,10 @@ def test_latest_versions_sort_once(spark, small_dir):
     assert (steps(latest, "Exchange"), steps(latest, "Sort")) == (1, 1)
 
 
+def test_corrections_shuffle_the_lines_once(spark, small_dir):
+    assert steps(quality.resend_corrections(tables.order_lines(spark, small_dir)), "Exchange") == 1
+
+
 def test_customer_clusters_read_the_lines_once(spark, small_dir):
     assert steps(reports.customer_kmeans_rfm(spark, small_dir), "Scan parquet *") == 0
 
