@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from retail_kpi.operators import quality, versions
+from retail_kpi.operators import cleaning, quality, versions
 from retail_kpi.plans import current_lines, jobs, reports
 from retail_kpi.sources import tables
 from tests.test_plan_shapes import plan
@@ -14,6 +14,11 @@ def steps(df, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}$", plan(df), flags=re.M))
 
 
+def test_copies_are_dropped_with_one_sort(spark, small_dir):
+    fact = cleaning.build_fact(tables.raw_order_lines(spark, small_dir))
+    assert (steps(fact, "Exchange"), steps(fact, "Sort")) == (1, 1)
+
+
 def test_latest_versions_sort_once(spark, small_dir):
     latest = versions.latest_versions(tables.raw_order_lines(spark, small_dir))
     assert (steps(latest, "Exchange"), steps(latest, "Sort")) == (1, 1)
