@@ -89,7 +89,7 @@ def load_sales_feed(spark: SparkSession, folder: str) -> DataFrame:
 def run_sql_over_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table, then run ``EXAMPLE_SQL`` over it with a bound parameter."""
     path = work_folder(spark, "fact_sales")
-    load.write_fact(fact_from_tables(spark, folder), path)
+    load.write_fact_from_lines(tables.raw_order_lines(spark, folder), path)
     return sql.run_sql(spark, path, EXAMPLE_SQL, params=[1])
 
 
@@ -106,7 +106,7 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def serve_kpi_json(spark: SparkSession, folder: str) -> DataFrame:
     """JSON records of the seven endpoints, served from the stored fact table."""
     path = work_folder(spark, "fact_sales")
-    load.write_fact(fact_from_tables(spark, folder), path)
+    load.write_fact_from_lines(tables.raw_order_lines(spark, folder), path)
     return snapshot.serve_kpi_json(load.read_fact(spark, path))
 
 
@@ -135,7 +135,7 @@ def generate_order_lines(spark: SparkSession, folder: str, seed: int = 42) -> Da
     lines = generate.generate_order_lines(spark, tables.product_catalog(spark, folder),
                                           tables.territories(spark, folder), tables.ship_modes(spark, folder),
                                           n_orders=int(n_orders), seed=seed)
-    path = work_folder(spark, "generated_lines")
+    path, typed = work_folder(spark, "generated_lines"), work_folder(spark, "generated_typed")
     write_sales_csv(lines, path)
     parsed = feed.parse_feed(feed.read_text_csv(spark, path, multi_line=False))
     parsed.write.parquet(typed)  # the text is parsed once; the check, the report and the caller read its typed rows

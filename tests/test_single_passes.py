@@ -5,7 +5,7 @@ import re
 import pytest
 
 from retail_kpi.operators import cleaning, quality, versions
-from retail_kpi.plans import current_lines, jobs, reports
+from retail_kpi.plans import current_lines, jobs, load, reports
 from retail_kpi.sources import tables
 from tests.test_plan_shapes import plan
 
@@ -36,6 +36,11 @@ def test_generated_text_is_parsed_once(spark, small_dir):
     assert "Scan csv" not in plan(jobs.generate_order_lines(spark, small_dir))
 
 
+def test_served_table_is_laid_out_by_the_shuffle_that_drops_copies(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(load, "write_fact", lambda *_: pytest.fail("shuffles the lines once more"))
+    assert jobs.serve_kpi_json(spark, small_dir).count()
+
+
 def test_a_merge_keeps_no_second_copy_of_its_rows(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr("pyspark.sql.DataFrame.checkpoint", lambda *_, **__: pytest.fail("stores the rows twice"))
     lines = tables.raw_order_lines(spark, small_dir)
