@@ -32,6 +32,10 @@ def test_customer_clusters_read_the_lines_once(spark, small_dir):
     assert steps(reports.customer_kmeans_rfm(spark, small_dir), "Scan parquet *") == 0
 
 
+def test_scored_lines_are_not_sorted(spark, small_dir):
+    assert steps(reports.loss_line_classifier(spark, small_dir), "Sort") == 0
+
+
 def test_generated_text_is_parsed_once(spark, small_dir):
     assert "Scan csv" not in plan(jobs.generate_order_lines(spark, small_dir))
 
