@@ -19,3 +19,9 @@ def test_many_buckets_find_all_shared_values(spark, monkeypatch):
     found = {r.doc_id: set(np.frombuffer(r.shared, np.uint32).tolist()) for r in shared.shared_values(frame).collect()}
     expected = {i: {v for v in s if any(v in other for j, other in sets.items() if j != i)} for i, s in sets.items()}
     assert found == {i: s for i, s in expected.items() if s}
+
+
+def test_lowest_hashes_fill_all_buckets_evenly():
+    lowest = np.random.default_rng(6).integers(0, 2 ** 32, (40_000, 31), np.uint32).min(axis=1)
+    sizes = np.bincount(shared.even_buckets(lowest, 40), minlength=40)
+    assert len(sizes) == 40 and sizes.min() > 800 and sizes.max() < 1200
