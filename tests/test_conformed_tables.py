@@ -58,6 +58,18 @@ def test_star_schema_gives_back_the_fact_rows(spark, scratch):
         assert dimension.select(f"{name}_key").distinct().count() == dimension.count() == dimension.drop(f"{name}_key").distinct().count()
 
 
+def test_star_keys_need_no_join_unless_two_rows_get_the_same(spark, scratch, monkeypatch):
+    lines = frame(spark, edge_lines() + [line(20, customer=None, segment="x"), line(21, customer="x", segment=None)])
+    looked_up, look_up = [], star._with_key
+    monkeypatch.setattr(star, "_with_key", lambda *args: looked_up.append(args[-1]) or look_up(*args))
+    expected = sorted(cleaning.build_fact(lines).collect(), key=str)
+    assert sorted(star.joined_star(star.build_star_schema(spark, lines, scratch + "/hashed")).collect(), key=str) == expected
+    assert looked_up == []
+    monkeypatch.setattr(star, "_value_key", lambda columns: F.length(columns[-1]).cast("long"))
+    assert sorted(star.joined_star(star.build_star_schema(spark, lines, scratch + "/numbered")).collect(), key=str) == expected
+    assert looked_up == ["product_key", "customer_key"]
+
+
 def test_catalog_objects_outlive_their_session(spark, scratch):
     spark.range(1).createOrReplaceTempView("fact_sales")                     # a temporary view of that name doesn't disturb
     catalog.publish_fact_catalog(spark.newSession(), frame(spark, edge_lines()), scratch)
