@@ -4,6 +4,8 @@ Raw audits read every delivered row, copies and invalid rows included,
 with NaN counted as missing where a report says so.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,32 +34,25 @@ FROM order_lines
 """
 
 
+def _column_profile(raw: DataFrame, field: T.StructField) -> DataFrame:
+    """The profile of one column, as one row. Grouping treats -0.0 as 0.0, and all NaN values as one."""
+    value, n = F.col("value"), F.col("n")
+    nan = F.isnan(value) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else F.lit(False)
+    counted = raw.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return counted.agg(*[F.coalesce(figure, F.lit(0)).cast("long").alias(name) for name, figure in {
+        "rows": F.sum(n),
+        "nulls": F.sum(F.when(value.isNull(), n)),
+        "nans": F.sum(F.when(nan, n)),
+        "distinct_values": F.count_if(value.isNotNull() & ~nan)}.items()]).select(F.lit(field.name).alias("column_name"), "*")
+
+
 def data_quality_profile(raw: DataFrame) -> DataFrame:
     """Rows, nulls, NaN values and distinct values of every column of the raw table.
 
-    The table is unpivoted into (column, value) cells in one pass; values
-    are compared through their text form, which is one-to-one for every
-    column type once a negative zero is read as zero. A partial aggregate on (column, value) collapses repeats
-    before the shuffle.
+    Each column is counted on its own, so a task holds the distinct values of one column at a time. A
+    columnar table is still read once in all, since each count reads only its column.
     """
-    cells = []
-    for field in raw.schema.fields:
-        c = F.col(field.name)
-        is_double = isinstance(field.dataType, (T.DoubleType, T.FloatType))
-        nan = F.isnan(c) if is_double else F.lit(False)
-        # Adding 0.0 turns -0.0 into 0.0, so doubles equal in value share one text form.
-        text = (c + F.lit(0.0)).cast("string") if is_double else c.cast("string")
-        value = F.when(c.isNull() | nan, F.lit(None)).otherwise(text)
-        cells.append(F.struct(F.lit(field.name).alias("column_name"), value.alias("v"),
-                              F.coalesce(nan, F.lit(False)).alias("nan")))
-    long = raw.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-    counted = long.groupBy("column_name", "v", "nan").agg(F.count(F.lit(1)).alias("n"))
-    profile = counted.groupBy("column_name").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNull() & ~F.col("nan"), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
-        F.coalesce(F.sum(F.when(F.col("nan"), F.col("n"))), F.lit(0)).cast("long").alias("nans"),
-        F.count("v").cast("long").alias("distinct_values"))
-    return profile
+    return reduce(DataFrame.unionByName, [_column_profile(raw, field) for field in raw.schema.fields])
 
 
 def data_quality_profile_sql(columns: dict) -> str:

@@ -41,6 +41,12 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_column_profile_holds_one_column_at_a_time(spark, small_dir):
+    text = plan(reports.data_quality_profile(spark, small_dir))
+    schemas = re.findall(r"^ReadSchema: struct<(.*)>", text, flags=re.M)
+    assert "Generate" not in text and len(schemas) == 17 and not any("," in columns for columns in schemas)
+
+
 def test_breakdowns_add_up_to_the_total(spark, small_dir):
     fact = reports.fact_from_tables(spark, small_dir)
     total = kpis.bi_measures(fact).first()
