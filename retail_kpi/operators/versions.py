@@ -6,18 +6,16 @@ from pyspark.sql import functions as F
 from retail_kpi.schema import ORDER_LINE_COLUMNS
 
 
-def latest_versions(lines: DataFrame, within: tuple = ()) -> DataFrame:
+def latest_versions(lines: DataFrame) -> DataFrame:
     """One row per ``row_id``: the row with the greatest ``extract_ts``, all columns unchanged.
 
     Few lines are re-sent, so the rows are shuffled first and sorted once; reducing them in
     each task before would sort, and spill, all of them once more. The
-    result does not depend on the order or grouping of the input. ``within`` names columns that
-    follow from ``row_id``: the rows are shuffled by these, and come out sorted by them.
+    result does not depend on the order or grouping of the input.
     """
-    keys = [*within, "row_id"]
-    cols = [c for c in lines.columns if c not in keys]
-    latest = lines.repartition(*(within or keys)).groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("extract_ts")).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+    cols = [c for c in lines.columns if c != "row_id"]
+    latest = lines.repartition("row_id").groupBy("row_id").agg(F.max_by(F.struct(*cols), F.col("extract_ts")).alias("r"))
+    return latest.select("row_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -1,48 +1,39 @@
 """A stored table of the current version of every order line, maintained by merges.
 
-Rows are spread over ``buckets`` hash buckets of ``row_id``. A merge reads
-only the buckets its incoming lines fall into (their bucket numbers are at
-most ``buckets`` values), merges with ``versions.merge_latest`` and writes
-those buckets into a new folder. A commit file then records, for every
-bucket, the folder holding its current rows. Merging the same input twice
-changes nothing, and a merge stopped before its commit leaves the previous
-table in place, so rerunning it loses nothing. Folders replaced by later
-merges stay on disk until an operator removes them.
+A merge appends the incoming lines as they are, each with a number of its own, and never
+rewrites what is stored. Then it compares the ids and instants of all stored lines, a small part of
+their columns, and stores the numbers of the outdated ones: older versions, and copies. A commit
+file names the folders of lines and that of the outdated numbers. Merging the same
+input twice changes nothing for readers, and a merge stopped before its commit leaves the previous
+table in place, so rerunning it loses nothing. Outdated lines, and the lists
+of outdated numbers that later merges replace, stay on disk until an operator removes them.
 """
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from retail_kpi.operators.versions import latest_versions
+from retail_kpi.operators.lookups import sized_broadcast
 from retail_kpi.plans import store
 from retail_kpi.schema import ORDER_LINE_COLUMNS, ORDER_LINE_SCHEMA
 
-BUCKETS = 64
-PARTS = 8  # tasks that a bucket is dealt to
-
-
-def bucket_of(row_id, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(row_id), F.lit(buckets)).cast("int")
-
-
-def _bucket_paths(record: dict) -> dict:
-    return {int(b): path for b, path in record.get("buckets", {}).items()}
+NUMBER = T.StructType([T.StructField("_number", T.LongType())])
+STORED = T.StructType([*ORDER_LINE_SCHEMA.fields, *NUMBER.fields])
+PART_BITS = 33  # Spark numbers the rows of each partition from a multiple of 2 ** 33
+MAX_SENT = 2_000_000  # so many outdated numbers are sent to all tasks, which then need no shuffle of the lines
 
 
-def read_current(spark: SparkSession, table: str, buckets=None) -> DataFrame:
-    """The committed current-lines table, or only the given buckets of it (empty before the first merge)."""
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The committed current-lines table (empty before the first merge)."""
     done = store.commits(spark, table)
-    paths = _bucket_paths(done[-1]) if done else {}
-    wanted = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
-    if not wanted:
-        return spark.createDataFrame([], ORDER_LINE_SCHEMA)
-    return spark.read.schema(ORDER_LINE_SCHEMA).parquet(*wanted).select(*ORDER_LINE_COLUMNS)
+    if not done:
+        return spark.createDataFrame([], ORDER_LINE_SCHEMA).select(*ORDER_LINE_COLUMNS)
+    lines = spark.read.schema(STORED).parquet(*done[-1]["lines"])
+    outdated = spark.read.schema(NUMBER).parquet(done[-1]["outdated"])
+    return lines.join(sized_broadcast(outdated, MAX_SENT), "_number", "left_anti").select(*ORDER_LINE_COLUMNS)
 
 
-def merge_into(spark: SparkSession, table: str, incoming: DataFrame, source_id: str | None = None,
-               buckets: int = BUCKETS) -> int:
+def merge_into(spark: SparkSession, table: str, incoming: DataFrame, source_id: str | None = None) -> int:
     """Merge ``incoming`` into the stored table and commit; returns the commit sequence number.
 
     With ``source_id`` (for instance a micro-batch id) a delivery already
@@ -53,19 +44,16 @@ def merge_into(spark: SparkSession, table: str, incoming: DataFrame, source_id:
         for record in done:
             if record.get("source") == source_id:
                 return record["seq"]
-    if done and done[-1].get("bucket_count", buckets) != buckets:
-        buckets = done[-1]["bucket_count"]
-    rows = incoming.select(*ORDER_LINE_COLUMNS)
-    touched = sorted(r[0] for r in rows.select(bucket_of(F.col("row_id"), buckets)).distinct().collect())  # reads the ids only
-    both = read_current(spark, table, set(touched)).unionByName(rows) if done else rows
-    # Each bucket is dealt to several tasks, which get it sorted as it is written.
-    placed = both.withColumns({"_bucket": bucket_of(F.col("row_id"), buckets), "_part": F.pmod(F.hash("row_id"), F.lit(PARTS))})
-    folder = store.new_folder(table, "lines")
-    latest_versions(placed, ("_bucket", "_part")).drop("_part").write.partitionBy("_bucket").parquet(folder)
-    paths = _bucket_paths(done[-1]) if done else {}
-    for b in touched:
-        paths[b] = os.path.join(folder, f"_bucket={b}")
-    seq = (done[-1]["seq"] + 1) if done else 0
-    store.commit(spark, table, {"seq": seq, "source": source_id, "bucket_count": buckets,
-                                "buckets": {str(b): p for b, p in sorted(paths.items())}})
-    return seq
+    last = done[-1] if done else {"seq": -1, "lines": [], "parts": 0}
+    folder, outdated = store.new_folder(table, "lines"), store.new_folder(table, "outdated")
+    number = F.monotonically_increasing_id() + F.lit(last["parts"] << PART_BITS)
+    incoming.select(*ORDER_LINE_COLUMNS, number.alias("_number")).write.parquet(folder)
+    folders = [*last["lines"], folder]
+    # Of equal instants, the line that was stored first stays.
+    newest_first = Window.partitionBy("row_id").orderBy(F.desc_nulls_last("extract_ts"), "_number")
+    versions = spark.read.schema(STORED).parquet(*folders).select("row_id", "extract_ts", "_number")
+    versions.withColumn("place", F.row_number().over(newest_first)).where("place > 1").select("_number").write.parquet(outdated)
+    highest = spark.read.schema(NUMBER).parquet(folder).agg(F.max("_number")).first()[0]
+    parts = last["parts"] if highest is None else (highest >> PART_BITS) + 1
+    store.commit(spark, table, {"seq": last["seq"] + 1, "source": source_id, "lines": folders, "outdated": outdated, "parts": parts})
+    return last["seq"] + 1

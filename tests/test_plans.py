@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from retail_kpi.functions.text import normal_form
-from retail_kpi.operators import cleaning, generate, snapshot
+from retail_kpi.operators import cleaning, generate, snapshot, versions
 from retail_kpi.plans import current_lines, incremental, load, sql, store
 from retail_kpi.schema import FACT_COLUMNS, ORDER_LINE_COLUMNS
 from retail_kpi.sources import tables
@@ -49,6 +49,19 @@ def test_current_lines_merge_is_idempotent(spark, scratch):
     assert len(store.commits(spark, table)) == 2
 
 
+def test_a_merge_appends_its_lines_and_rewrites_none(spark, scratch, monkeypatch):
+    raw = frame(spark, edge_lines()).cache()
+    table = scratch + "/cur"
+    for _ in range(3):
+        current_lines.merge_into(spark, table, raw)
+    stored = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").schema("order_id string").parquet(table + "/data")
+    assert stored.where("order_id IS NOT NULL").count() == 3 * raw.where("order_id IS NOT NULL").count()
+    expected = sorted(map(str, versions.latest_versions(raw).select(*raw.columns).collect()))  # as text, since NaN differs from itself
+    for sent in (current_lines.MAX_SENT, 0):  # with 0, the lines are shuffled to leave out outdated ones
+        monkeypatch.setattr(current_lines, "MAX_SENT", sent)
+        assert sorted(map(str, current_lines.read_current(spark, table).select(*raw.columns).collect())) == expected
+
+
 def test_snapshot_document(spark, scratch):
     fact = cleaning.build_fact(frame(spark, edge_lines()))
     snapshot.write_snapshot(snapshot.dashboard_snapshot(fact), scratch + "/snap")
