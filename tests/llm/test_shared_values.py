@@ -25,3 +25,10 @@ def test_lowest_hashes_fill_all_buckets_evenly():
     lowest = np.random.default_rng(6).integers(0, 2 ** 32, (40_000, 31), np.uint32).min(axis=1)
     sizes = np.bincount(shared.even_buckets(lowest, 40), minlength=40)
     assert len(sizes) == 40 and sizes.min() > 800 and sizes.max() < 1200
+
+
+def test_details_tell_values_apart_that_are_equal_by_chance(spark):
+    rows = [(i, np.array([7, 9], np.uint32).tobytes(), np.array([i, 5], np.uint16).tobytes()) for i in range(6)]
+    frame = spark.createDataFrame(rows, "doc_id long, values binary, details binary").repartition(3)
+    found = {r.doc_id: np.frombuffer(r.shared, np.uint32).tolist() for r in shared.shared_values(frame).collect()}
+    assert found == {i: [9] for i in range(6)}
